@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions import sqltext as S
+
 from carelake.functions.dates import month_period, parse_timestamp
 from carelake.functions.text import clean_text, nan_to_null, slug, trim_ws
 from carelake.operators.quantiles import iqr_fences, quantiles
@@ -176,3 +178,101 @@ def lab_histograms(labs: DataFrame) -> DataFrame:
     ref = F.create_map(*[x for t, (lo, hi) in REFERENCE_RANGES.items() for x in (F.lit(t), F.array(F.lit(lo), F.lit(hi)))])
     return hist.select("test", F.col("bin").cast("int").alias("bin"), "bin_low", "bin_high", "count",
                        ref[F.col("test")][0].alias("ref_low"), ref[F.col("test")][1].alias("ref_high"))
+
+
+# Expected results in DuckDB SQL.
+LAB_TEST_SLUGS_SQL = f"""
+SELECT test_name, {S.slug('test_name')} AS test_key, count(*) AS row_count FROM lab_results GROUP BY test_name
+"""
+
+_FLAG_ROWS = f"""
+rows AS (SELECT *, {S.slug('test_name', None)} AS test_key, {S.nan_null('test_value')} AS value
+         FROM (SELECT DISTINCT * FROM lab_results)),
+fences AS (SELECT ingest_date, test_key, q[1] AS q1, q[2] AS q3,
+                  q[1] - 1.5 * (q[2] - q[1]) AS lower_fence, q[2] + 1.5 * (q[2] - q[1]) AS upper_fence
+           FROM (SELECT ingest_date, test_key, quantile_cont(value, [0.25, 0.75]) AS q
+                 FROM rows WHERE test_key IS NOT NULL AND value IS NOT NULL GROUP BY ALL)),
+flagged AS (SELECT r.*, f.q1, f.q3, f.lower_fence, f.upper_fence,
+                   coalesce(r.value < f.lower_fence OR r.value > f.upper_fence, false) AS is_outlier
+            FROM rows r LEFT JOIN fences f ON r.ingest_date = f.ingest_date AND r.test_key = f.test_key)
+"""
+
+LAB_OUTLIER_FLAGS_SQL = f"""
+WITH {_FLAG_ROWS}
+SELECT lab_result_id, ingest_date, _source_file, patient_id, test_key, value, q1, q3, lower_fence, upper_fence,
+       is_outlier FROM flagged
+"""
+
+LABS_PER_PATIENT_SQL = f"""
+WITH {_FLAG_ROWS},
+p AS (SELECT *, {S.clean('patient_id')} AS pid, {S.ts('collection_date')} AS coll FROM flagged),
+a AS (SELECT ingest_date, pid, count(*) AS labs_count, count(*) FILTER (WHERE is_outlier) AS abnormal_lab_count
+      FROM p WHERE pid IS NOT NULL GROUP BY ALL),
+l AS (SELECT * FROM (SELECT ingest_date, pid, coll, value, {S.trim('test_name')} AS test,
+                            row_number() OVER (PARTITION BY ingest_date, pid
+                                               ORDER BY coll DESC NULLS LAST, lab_result_id DESC,
+                                                        value DESC NULLS LAST, test DESC NULLS LAST) AS r
+                     FROM p WHERE pid IS NOT NULL) WHERE r = 1)
+SELECT a.ingest_date, a.pid AS patient_id, labs_count, l.coll AS latest_lab_date, l.value AS latest_lab_value,
+       l.test AS latest_lab_test, abnormal_lab_count
+FROM a JOIN l USING (ingest_date, pid)
+"""
+
+LATEST_LAB_PER_PATIENT_SQL = f"""
+WITH p AS (SELECT ingest_date, {S.clean('patient_id')} AS pid, lab_result_id, {S.ts('collection_date')} AS coll,
+                  {S.slug('test_name', None)} AS test_key, {S.nan_null('test_value')} AS v FROM lab_results)
+SELECT ingest_date, patient_id, lab_result_id, collection_date, test_key, test_value FROM (
+  SELECT ingest_date, pid AS patient_id, lab_result_id, coll AS collection_date, test_key, v AS test_value,
+         row_number() OVER (PARTITION BY ingest_date, pid ORDER BY coll DESC NULLS LAST, lab_result_id DESC,
+                            v DESC NULLS LAST) AS r
+  FROM p WHERE pid IS NOT NULL) WHERE r = 1
+"""
+
+LAB_STATISTICS_SQL = f"""
+WITH rows AS (SELECT *, {S.slug('test_name')} AS test_key, {S.nan_null('test_value')} AS value,
+                     {S.ts('collection_date')} AS coll
+              FROM (SELECT DISTINCT * FROM {S.latest('lab_results')}) WHERE test_name IS NOT NULL),
+q AS (SELECT test_key, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+      FROM rows WHERE value IS NOT NULL GROUP BY ALL),
+stat AS (SELECT 'stat' AS record_type, r.test_key AS test_name, NULL::VARCHAR AS period, avg(value) AS mean,
+                median(value) AS median, stddev_samp(value) AS std, count(value) AS count,
+                count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1))
+                  AS out_of_range_count
+         FROM rows r JOIN q USING (test_key) WHERE value IS NOT NULL GROUP BY r.test_key),
+tok AS (SELECT 'hba1c' AS token UNION ALL SELECT 'creatinine'),
+trend AS (SELECT 'trend' AS record_type, token AS test_name, strftime(coll, '%Y-%m') AS period, avg(value) AS mean,
+                 NULL::DOUBLE AS median, NULL::DOUBLE AS std, NULL::BIGINT AS count, NULL::BIGINT AS out_of_range_count
+          FROM rows JOIN tok ON lower(test_name) LIKE '%' || token || '%'
+          WHERE coll IS NOT NULL GROUP BY token, period HAVING avg(value) IS NOT NULL)
+SELECT * FROM stat UNION ALL SELECT * FROM trend
+"""
+
+LAB_OUTLIERS_BY_SITE_SQL = f"""
+WITH rows AS (SELECT *, {S.slug('test_name', None)} AS test_key, {S.nan_null('test_value')} AS value,
+                     {S.clean('site_name')} AS site
+              FROM (SELECT DISTINCT * FROM {S.latest('lab_results')})),
+q AS (SELECT test_key, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+      FROM rows WHERE value IS NOT NULL AND test_key IS NOT NULL GROUP BY ALL)
+SELECT site AS site_name, r.test_key, count(*) AS results, count(value) AS valued,
+       count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers,
+       100.0 * count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1))
+         / nullif(count(value), 0) AS outlier_pct
+FROM rows r LEFT JOIN q USING (test_key) WHERE r.test_key IS NOT NULL GROUP BY site, r.test_key
+"""
+
+LAB_HISTOGRAMS_SQL = f"""
+WITH tok AS (SELECT 'hba1c' AS test, 4.0::DOUBLE AS ref_low, 5.7::DOUBLE AS ref_high
+             UNION ALL SELECT 'creatinine', 0.7::DOUBLE, 1.3::DOUBLE),
+v AS (SELECT test, {S.nan_null('test_value')} AS value
+      FROM (SELECT DISTINCT * FROM {S.latest('lab_results')}) JOIN tok ON lower(test_name) LIKE '%' || test || '%'),
+r AS (SELECT test, CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+             CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+      FROM v WHERE value IS NOT NULL GROUP BY test),
+g AS (SELECT r.test, b.bin, lo, (hi - lo) / 20 AS w FROM r, range(1, 21) b(bin)),
+c AS (SELECT v.test, least(floor((value - lo) / ((hi - lo) / 20))::INT + 1, 20) AS bin, count(*) AS n
+      FROM v JOIN r USING (test) WHERE value IS NOT NULL GROUP BY ALL)
+SELECT g.test, g.bin::INT AS bin, lo + (g.bin - 1) * w AS bin_low,
+       CASE WHEN g.bin = 20 THEN lo + 20 * w ELSE lo + g.bin * w END AS bin_high,
+       coalesce(c.n, 0) AS count, tok.ref_low, tok.ref_high
+FROM g JOIN tok USING (test) LEFT JOIN c ON c.test = g.test AND c.bin = g.bin
+"""
