@@ -177,15 +177,20 @@ def clean(df: DataFrame, spec: CleanSpec) -> DataFrame:
     return fill(typed(df, spec), spec).drop("_nulls_filled").dropDuplicates()
 
 
-def cleaning_report(df: DataFrame, spec: CleanSpec, dataset_col: str = "_dataset") -> DataFrame:
-    """Rows in and out, nulls filled and repeats removed per file and snapshot."""
-    ds = df.select(*FILE_KEYS, dataset_col).groupBy(*FILE_KEYS).agg(F.min(dataset_col).alias("dataset"))
-    filled = fill(typed(df, spec), spec)
+def cleaning_report(df: DataFrame, spec: CleanSpec, dataset: str | None = None) -> DataFrame:
+    """Rows in and out, nulls filled and repeats removed per file and snapshot.
+
+    ``dataset`` names the rows; by default it is the ``_dataset`` lineage value.
+    """
+    filled = fill(typed(df, spec, keep=() if dataset else ("_dataset",)), spec,
+                  keep=() if dataset else ("_dataset",))
+    name = F.lit(dataset) if dataset else F.min("_dataset")
     before = filled.groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("rows_in"),
-                                            F.sum("_nulls_filled").alias("nulls_handled"))
-    after = (filled.drop("_nulls_filled").dropDuplicates()
+                                            F.sum("_nulls_filled").alias("nulls_handled"),
+                                            name.alias("dataset"))
+    after = (filled.drop("_nulls_filled", "_dataset").dropDuplicates()
              .groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("rows_out")))
-    return (before.join(after, list(FILE_KEYS)).join(ds, list(FILE_KEYS))
+    return (before.join(after, list(FILE_KEYS))
             .select("dataset", *FILE_KEYS, "rows_in", "rows_out",
                     (F.col("rows_in") - F.col("rows_out")).alias("duplicates_removed"),
                     F.col("nulls_handled").cast("long").alias("nulls_handled"),

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import cleaning, facts, labs as lab_ops, patients, unified
+from carelake.operators import anomalies, cleaning, facts, labs as lab_ops, marts, notes as note_ops, patients
+from carelake.operators import profiles, quality, unified
+from carelake.sources import landing as land
 from carelake.sources.tables import Tables
 
 
@@ -138,3 +140,219 @@ def high_risk_patient_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def high_risk_patients(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants), _unified(t))
+
+
+# Marts and charts --------------------------------------------------------------
+
+
+
+def patient_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return marts.patient_summary(patients.unify_site_patients(t.alpha_patients, t.beta_patients))
+
+
+def diagnosis_chapters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.diagnosis_chapters(_t(spark, base_dir).diagnoses)
+
+
+def diagnosis_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.diagnosis_frequency(_t(spark, base_dir).diagnoses)
+
+
+def approx_chapter_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.approx_chapter_patients(_t(spark, base_dir).diagnoses)
+
+
+def variant_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.variant_hotspots(_t(spark, base_dir).variants)
+
+
+def variant_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.variant_scatter(_t(spark, base_dir).variants)
+
+
+def age_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.age_histogram(_unified(_t(spark, base_dir)))
+
+
+def high_risk_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    u = _unified(t)
+    cohort = unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants), u)
+    return marts.high_risk_split(cohort, u)
+
+
+# Anomalies ---------------------------------------------------------------------
+
+def _facts(t: Tables) -> dict[str, DataFrame]:
+    return {"labs": t.lab_results, "diagnoses": t.diagnoses, "medications": t.medications,
+            "variants": t.variants}
+
+
+def anomaly_impossible_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    return anomalies.impossible_age(_unified(_t(spark, base_dir)))
+
+
+def anomaly_missing_critical(spark: SparkSession, base_dir: str) -> DataFrame:
+    return anomalies.missing_critical(_unified(_t(spark, base_dir)))
+
+
+def anomaly_extreme_lab(spark: SparkSession, base_dir: str) -> DataFrame:
+    return anomalies.extreme_lab(_t(spark, base_dir).lab_results)
+
+
+def anomaly_duplicate_visit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return anomalies.duplicate_visit(_t(spark, base_dir).lab_results)
+
+
+def anomaly_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return anomalies.orphans(_unified(t), _facts(t))
+
+
+def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return anomalies.detect_anomalies(_unified(t), t.lab_results, _facts(t))
+
+
+# Profiles ----------------------------------------------------------------------
+
+def profile_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.profile_notes(_t(spark, base_dir).clinical_notes)
+
+
+def profile_diagnoses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.profile_diagnoses(_t(spark, base_dir).diagnoses)
+
+
+def profile_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.profile_variants(_t(spark, base_dir).variants)
+
+
+def profile_labs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.profile_labs(_t(spark, base_dir).lab_results)
+
+
+def profile_medications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.profile_medications(_t(spark, base_dir).medications)
+
+
+def profile_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    typed_rows = cleaning.typed(patients.site_rows(t.alpha_patients, t.beta_patients), cleaning.PATIENTS)
+    return profiles.profile_patients(typed_rows.dropDuplicates())
+
+
+def profile_unified(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.profile_unified(_unified(_t(spark, base_dir)))
+
+
+# Notes -------------------------------------------------------------------------
+
+def note_category_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return note_ops.note_category_labels(_t(spark, base_dir).clinical_notes)
+
+
+def note_category_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return note_ops.note_category_agreement(_t(spark, base_dir).clinical_notes)
+
+
+def note_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from carelake.session import new_work_dir
+    return note_ops.note_category_model(_t(spark, base_dir).clinical_notes, new_work_dir(spark, "note-model"))
+
+
+def standardize_note_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return note_ops.standardize_note_category(_t(spark, base_dir).clinical_notes)
+
+
+# Quality -----------------------------------------------------------------------
+
+def _tables(t: Tables) -> dict[str, DataFrame]:
+    return {"alpha_patients": t.alpha_patients, "beta_patients": t.beta_patients, "lab_results": t.lab_results,
+            "diagnoses": t.diagnoses, "medications": t.medications, "variants": t.variants,
+            "clinical_notes": t.clinical_notes}
+
+
+def cleaning_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.cleaning_metrics(_tables(t), patients.unify_site_patients(t.alpha_patients, t.beta_patients))
+
+
+def date_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.date_parse_failures(_tables(_t(spark, base_dir)))
+
+
+def quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.quality_profile(_tables(_t(spark, base_dir)))
+
+
+def orphan_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.orphan_counts(_unified(t), _facts(t))
+
+
+def orphans_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.orphan_counts(_unified(t), _facts(t), by_file=True)
+
+
+def _run_date(landing: DataFrame):
+    """Landing date of a run over these files: the day of the newest arrival."""
+    return landing.agg(F.max(F.to_date("modification_time"))).first()[0]
+
+
+def schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    files = _t(spark, base_dir).landing_files
+    return land.schema_drift(files, _run_date(files))
+
+
+def quality_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    people = patients.unify_site_patients(t.alpha_patients, t.beta_patients)
+    metrics = quality.cleaning_metrics(_tables(t), people)
+    orphans = quality.orphan_counts(_unified(t), _facts(t))
+    drift = land.schema_drift(t.landing_files, _run_date(t.landing_files))
+    return quality.quality_overview(metrics, orphans, drift)
+
+
+def ingestion_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    files = _t(spark, base_dir).landing_files
+    return land.ingestion_metrics(files, _run_date(files))
+
+
+# Incoming files ----------------------------------------------------------------
+
+def route_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return land.route_files(_t(spark, base_dir).landing_files)
+
+
+def detect_file_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    return land.detect_file_encoding(_t(spark, base_dir).landing_files)
+
+
+def parse_csv_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return land.parse_csv_extracts(_t(spark, base_dir).landing_files)
+
+
+def parse_json_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return land.parse_json_extracts(_t(spark, base_dir).landing_files)
+
+
+def read_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return land.read_workbooks(_t(spark, base_dir).landing_files)
+
+
+def normalize_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return land.normalize_column_names(_t(spark, base_dir).landing_files)
+
+
+def landing_file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return land.landing_file_manifest(_t(spark, base_dir).landing_files)
+
+
+def land_incoming_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lands into a fresh raw zone under the shared work folder."""
+    from carelake.session import new_work_dir
+    files = _t(spark, base_dir).landing_files
+    return land.land_incoming_files(files, _run_date(files), new_work_dir(spark, "raw"))
