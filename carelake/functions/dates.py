@@ -16,18 +16,40 @@ DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd-MMM-yyyy", "yyyyMMdd")
 DEFAULT_AS_OF = "2026-04-28"
 
 
-def parse_timestamp(c: str | Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """Parse mixed-format date text; values in no accepted layout become null."""
-    t = clean_text(c)
-    tries = []
+# Shape of each accepted layout, used to pick the one parse to attempt.
+_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}",
+    "dd-MMM-yyyy": r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}",
+    "yyyyMMdd": r"^[0-9]{8}",
+}
+
+
+def parse_timestamp(c: str | Column, formats: tuple[str, ...] = DATE_FORMATS, cleaned: bool = False) -> Column:
+    """Parse mixed-format date text; values in no accepted layout become null.
+
+    The layout is chosen from the text's shape, so each value is parsed at
+    most twice (with and without a time) instead of once per layout.  Pass
+    ``cleaned=True`` for text already trimmed with null tokens removed (a
+    column computed in an earlier projection), which keeps generated code small.
+    """
+    t = col(c) if cleaned else clean_text(c)
+    expr = None
     for f in formats:
-        tries.append(F.try_to_timestamp(t, F.lit(f + " HH:mm:ss")))
-        tries.append(F.try_to_timestamp(t, F.lit(f)))
-    return F.coalesce(*tries)
+        shape = _SHAPES.get(f)
+        attempt = F.coalesce(F.try_to_timestamp(t, F.lit(f + " HH:mm:ss")), F.try_to_timestamp(t, F.lit(f)))
+        if shape is None:
+            expr = attempt if expr is None else F.coalesce(expr, attempt)
+            continue
+        timed = F.try_to_timestamp(t, F.lit(f + " HH:mm:ss"))
+        plain = F.try_to_timestamp(t, F.lit(f))
+        branch = F.when(t.rlike(shape + r" [0-9]{2}:[0-9]{2}:[0-9]{2}$"), timed).when(t.rlike(shape + "$"), plain)
+        expr = branch if expr is None else F.coalesce(expr, branch)
+    return expr
 
 
-def parse_date(c: str | Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    return F.to_date(parse_timestamp(c, formats))
+def parse_date(c: str | Column, formats: tuple[str, ...] = DATE_FORMATS, cleaned: bool = False) -> Column:
+    return F.to_date(parse_timestamp(c, formats, cleaned))
 
 
 def as_of_date(as_of: str | _dt.date | None = None) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import parse_date, parse_timestamp
-from carelake.functions.text import clean_text, nan_to_null, slug, yes_no
+from carelake.functions.text import NULL_TOKENS, nan_to_null, slug, trim_ws, yes_no
 from carelake.operators.quantiles import quantiles
 
 FILE_KEYS = ("_source_file", "ingest_date")
@@ -110,26 +110,43 @@ SPECS = {s.dataset: s for s in (LABS, DIAGNOSES, MEDICATIONS, VARIANTS, NOTES, P
 
 
 def typed(df: DataFrame, spec: CleanSpec, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Columns cleaned and typed, nothing filled yet; ``keep`` columns pass through."""
+    """Columns cleaned and typed, nothing filled yet; ``keep`` columns pass through.
+
+    Runs as three projections (trim, null tokens, types) so each text is
+    cleaned once and the generated code stays small.
+    """
+    texts = [c for c in spec.output if c not in FILE_KEYS and c != "test_key" and c not in spec.numbers]
+    src = set(df.columns)
+    first = []
+    for c in spec.output:
+        if c == "test_key":
+            continue
+        if c in texts:
+            first.append(trim_ws(F.col(c).cast("string")).alias(c))
+        elif c in src:
+            first.append(F.col(c))
+    stage = df.select(*first, *keep)
+    stage = stage.select(*[(F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c) if c in texts else F.col(c))
+                           for c in stage.columns])
     cols = []
     for c in spec.output:
         if c in FILE_KEYS:
             cols.append(F.col(c))
         elif c == "test_key":
-            cols.append(slug(clean_text("test_name"), "unknown").alias(c))
+            cols.append(slug(F.col("test_name"), "unknown").alias(c))
         elif c in spec.numbers:
             cols.append(nan_to_null(F.col(c).cast("double")).alias(c))
         elif c in spec.timestamps:
-            cols.append(parse_timestamp(c).alias(c))
+            cols.append(parse_timestamp(c, cleaned=True).alias(c))
         elif c in spec.dates:
-            cols.append(parse_date(c).alias(c))
+            cols.append(parse_date(c, cleaned=True).alias(c))
         elif c in spec.booleans:
-            cols.append(yes_no(clean_text(c)).alias(c))
+            cols.append(yes_no(c).alias(c))
         elif c in spec.lower:
-            cols.append(F.lower(clean_text(c)).alias(c))
+            cols.append(F.lower(c).alias(c))
         else:
-            cols.append(clean_text(c).alias(c))
-    return df.select(*cols, *keep)
+            cols.append(F.col(c))
+    return stage.select(*cols, *keep)
 
 
 def _as_number(c: str, spec: CleanSpec):

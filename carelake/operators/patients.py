@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import parse_date
-from carelake.functions.text import clean_text
 from carelake.operators.cleaning import PATIENTS, fill, typed
 
 FLAT_COLUMNS = ("patient_id", "first_name", "last_name", "date_of_birth", "sex", "blood_group",
@@ -59,38 +57,37 @@ def clean_site_patients(alpha: DataFrame, beta: DataFrame) -> DataFrame:
     return fill(typed(site_rows(alpha, beta), spec), spec).drop("_nulls_filled").dropDuplicates()
 
 
-def _sex_key(c: Column) -> Column:
-    s = F.lower(clean_text(c))
-    return F.coalesce(F.when(s == "female", F.lit("f")).when(s == "male", F.lit("m")).otherwise(s), F.lit(""))
+def match_key(first: Column, last: Column, dob: Column, sex: Column, patient_id: Column) -> Column:
+    """Cross-site person key ``first|last|dob|sex``, else ``id:<patient_id>``.
 
-
-def match_key(first: Column, last: Column, dob_text: Column, sex: Column, patient_id: Column) -> Column:
-    """Cross-site person key: ``first|last|dob|sex``, else ``id:<patient_id>``."""
-    f = F.lower(clean_text(first))
-    la = F.lower(clean_text(last))
-    d = F.date_format(parse_date(dob_text), "yyyy-MM-dd")
-    pid = clean_text(patient_id)
-    full = F.concat_ws("|", f, la, d, _sex_key(sex))
+    Inputs are typed columns: texts trimmed with null tokens removed, ``dob``
+    a parsed date.
+    """
+    f = F.lower(first)
+    la = F.lower(last)
+    d = F.date_format(dob, "yyyy-MM-dd")
+    s = F.lower(sex)
+    sx = F.coalesce(F.when(s == "female", F.lit("f")).when(s == "male", F.lit("m")).otherwise(s), F.lit(""))
+    full = F.concat_ws("|", f, la, d, sx)
     return (F.when(f.isNotNull() & la.isNotNull() & d.isNotNull(), full)
-            .when(pid.isNotNull(), F.concat(F.lit("id:"), pid)))
+            .when(patient_id.isNotNull(), F.concat(F.lit("id:"), patient_id)))
 
 
-def patient_match_keys(alpha: DataFrame, beta: DataFrame) -> DataFrame:
-    rows = site_rows(alpha, beta)
-    return rows.select("source_site", "patient_id", "_source_file", "ingest_date",
-                       match_key(F.col("first_name"), F.col("last_name"), F.col("date_of_birth"),
-                                 F.col("sex"), F.col("patient_id")).alias("match_key"))
+def _keyed(rows: DataFrame) -> DataFrame:
+    t = typed(rows, PATIENTS)
+    return t.withColumn("match_key", match_key(F.col("first_name"), F.col("last_name"), F.col("date_of_birth"),
+                                               F.col("sex"), F.col("patient_id")))
 
 
+def patient_match_keys(alpha: DataFrame, beta: DataFrame) -> DataFrame:
+    rows = _keyed(site_rows(alpha, beta))
+    return rows.select("source_site", "patient_id", "_source_file", "ingest_date", "match_key")
 
 
 def keyed_patients(alpha: DataFrame, beta: DataFrame) -> DataFrame:
     """Typed, unfilled site rows with their match key; exact repeats within a
     file and snapshot kept once."""
-    rows = site_rows(alpha, beta)
-    keyed = rows.select("*", match_key(F.col("first_name"), F.col("last_name"), F.col("date_of_birth"),
-                                       F.col("sex"), F.col("patient_id")).alias("match_key"))
-    return typed(keyed, PATIENTS, keep=("match_key",)).dropDuplicates()
+    return _keyed(site_rows(alpha, beta)).dropDuplicates()
 
 
 def _score(cols=COMPLETENESS) -> Column:

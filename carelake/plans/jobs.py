@@ -123,6 +123,12 @@ def pathogenic_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Unified record and cohort ---------------------------------------------------
 
+def _snapshot(t: Tables) -> str | None:
+    """Newest snapshot of the patient extracts, which is the newest unified snapshot."""
+    both = t.alpha_patients.select("ingest_date").unionByName(t.beta_patients.select("ingest_date"))
+    return both.agg(F.max("ingest_date")).first()[0]
+
+
 def _unified(t: Tables) -> DataFrame:
     return unified.build_unified_patients(t.alpha_patients, t.beta_patients, t.lab_results, t.diagnoses,
                                           t.medications, t.variants)
@@ -139,7 +145,8 @@ def high_risk_patient_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def high_risk_patients(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants), _unified(t))
+    return unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants), _unified(t),
+                                      _snapshot(t))
 
 
 # Marts and charts --------------------------------------------------------------
@@ -148,7 +155,8 @@ def high_risk_patients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def patient_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return marts.patient_summary(patients.unify_site_patients(t.alpha_patients, t.beta_patients))
+    return marts.patient_summary(patients.unify_site_patients(t.alpha_patients, t.beta_patients),
+                                 snapshot=_snapshot(t))
 
 
 def diagnosis_chapters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,14 +180,15 @@ def variant_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def age_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.age_histogram(_unified(_t(spark, base_dir)))
+    t = _t(spark, base_dir)
+    return marts.age_histogram(_unified(t), snapshot=_snapshot(t))
 
 
 def high_risk_split(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    u = _unified(t)
-    cohort = unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants), u)
-    return marts.high_risk_split(cohort, u)
+    u, snap = _unified(t), _snapshot(t)
+    cohort = unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants), u, snap)
+    return marts.high_risk_split(cohort, u, snap)
 
 
 # Anomalies ---------------------------------------------------------------------
@@ -190,11 +199,13 @@ def _facts(t: Tables) -> dict[str, DataFrame]:
 
 
 def anomaly_impossible_age(spark: SparkSession, base_dir: str) -> DataFrame:
-    return anomalies.impossible_age(_unified(_t(spark, base_dir)))
+    t = _t(spark, base_dir)
+    return anomalies.impossible_age(_unified(t), snapshot=_snapshot(t))
 
 
 def anomaly_missing_critical(spark: SparkSession, base_dir: str) -> DataFrame:
-    return anomalies.missing_critical(_unified(_t(spark, base_dir)))
+    t = _t(spark, base_dir)
+    return anomalies.missing_critical(_unified(t), snapshot=_snapshot(t))
 
 
 def anomaly_extreme_lab(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,12 +218,12 @@ def anomaly_duplicate_visit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def anomaly_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return anomalies.orphans(_unified(t), _facts(t))
+    return anomalies.orphans(_unified(t), _facts(t), snapshot=_snapshot(t))
 
 
 def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return anomalies.detect_anomalies(_unified(t), t.lab_results, _facts(t))
+    return anomalies.detect_anomalies(_unified(t), t.lab_results, _facts(t), snapshot=_snapshot(t))
 
 
 # Profiles ----------------------------------------------------------------------
@@ -244,7 +255,8 @@ def profile_patients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_unified(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.profile_unified(_unified(_t(spark, base_dir)))
+    t = _t(spark, base_dir)
+    return profiles.profile_unified(_unified(t), snapshot=_snapshot(t))
 
 
 # Notes -------------------------------------------------------------------------
