@@ -68,6 +68,8 @@ def standardize_note_category(notes: DataFrame, labeller: Callable[[str], str] |
                 pdf = pdf.assign(_answer=out)
                 yield pdf
 
+        from carelake.session import ship_code
+        ship_code()
         answered = titles.mapInPandas(label_batches, "_title string, _answer string")
         mapping = answered.select("_title", F.coalesce("_answer", note_category_rule("_title"))
                                   .alias("standard_category"))

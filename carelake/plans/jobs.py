@@ -368,3 +368,26 @@ def land_incoming_files(spark: SparkSession, base_dir: str) -> DataFrame:
     from carelake.session import new_work_dir
     files = _t(spark, base_dir).landing_files
     return land.land_incoming_files(files, _run_date(files), new_work_dir(spark, "raw"))
+
+
+# The staged flow -----------------------------------------------------------------
+
+def run_all_stages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs every stage into a fresh lake under the shared work folder."""
+    from carelake.plans import stages
+    from carelake.session import new_work_dir
+    return stages.run_all_stages(spark, base_dir, new_work_dir(spark, "lake"))
+
+
+def zone_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Builds the zones from landing through unification, then lists their files."""
+    from carelake.plans import stages
+    from carelake.session import new_work_dir
+    root = new_work_dir(spark, "lake")
+    stages.run_all_stages(spark, base_dir, root, stop="unification")
+    return stages.zone_manifest(spark, root)
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from carelake.plans import stages
+    return stages.quality_report(spark, base_dir)

@@ -62,3 +62,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def ship_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Arrow-batch functions are then usable on executors even when the
+    package is not installed there (for example when run from a checkout).
+    """
+    import carelake
+    from pyspark import cloudpickle
+    try:
+        cloudpickle.register_pickle_by_value(carelake)
+    except ValueError:
+        pass

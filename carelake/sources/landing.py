@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.codes import EXTENSIONS, PATIENT_ID_ALIASES, extension, file_name, route_dataset
-from carelake.session import work_root
+from carelake.session import ship_code, work_root
 from carelake.sources import extracts as X
 
 RECORD_SCHEMA = "path string, record long, fields map<string,string>, columns array<string>, error string"
@@ -32,6 +32,7 @@ def route_files(landing: DataFrame) -> DataFrame:
 
 def _spread(df: DataFrame) -> DataFrame:
     """Spread whole files over tasks by path before decoding them."""
+    ship_code()
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, "path")
 

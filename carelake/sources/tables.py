@@ -28,7 +28,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one table.  An input that splits into fewer scan tasks than the
+    session's parallelism (a single unsplittable file) is spread round-robin
+    first, so per-row cleaning is not confined to one task; a large input
+    already has enough splits and is read as is."""
+    df = spark.read.parquet(table_path(base_dir, name))
+    want = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
 
 
 class Tables:
