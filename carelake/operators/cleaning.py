@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions import sqltext as S
+
 from carelake.functions.dates import parse_date, parse_timestamp
 from carelake.functions.text import NULL_TOKENS, nan_to_null, slug, trim_ws, yes_no
 from carelake.operators.quantiles import quantiles
@@ -212,3 +214,69 @@ def cleaning_report(df: DataFrame, spec: CleanSpec, dataset: str | None = None)
                     (F.col("rows_in") - F.col("rows_out")).alias("duplicates_removed"),
                     F.col("nulls_handled").cast("long").alias("nulls_handled"),
                     F.lit(0).alias("encoding_fixed")))
+
+
+# Expected result of cleaning lab results in DuckDB SQL.
+CLEAN_LAB_RESULTS_SQL = f"""
+WITH t AS (SELECT {S.clean('lab_result_id')} AS lab_result_id, {S.clean('patient_id')} AS patient_id,
+                  {S.clean('test_name')} AS test_name, {S.slug(S.clean('test_name'))} AS test_key,
+                  {S.nan_null('test_value')} AS test_value, {S.clean('test_unit')} AS test_unit,
+                  {S.ts('collection_date')} AS collection_date, {S.clean('ordering_physician')} AS ordering_physician,
+                  {S.clean('site_name')} AS site_name, _source_file, ingest_date FROM lab_results),
+m AS (SELECT _source_file, ingest_date, test_key, quantile_cont(test_value, 0.5) AS mv,
+             quantile_cont(epoch_us(collection_date), 0.5) AS mc FROM t GROUP BY ALL)
+SELECT DISTINCT lab_result_id, patient_id, test_name, t.test_key, coalesce(test_value, mv) AS test_value,
+       coalesce(test_unit, 'unknown') AS test_unit,
+       coalesce(collection_date, make_timestamp(round(mc)::BIGINT)) AS collection_date,
+       coalesce(ordering_physician, 'unknown') AS ordering_physician, coalesce(site_name, 'unknown') AS site_name,
+       t._source_file, t.ingest_date
+FROM t JOIN m ON t._source_file = m._source_file AND t.ingest_date = m.ingest_date AND t.test_key = m.test_key
+"""
+
+
+def clean_sql(table: str, spec: CleanSpec) -> str:
+    """DuckDB SQL stating what ``clean`` returns for ``table`` under ``spec``."""
+    exprs = []
+    for c in spec.output:
+        if c in FILE_KEYS:
+            e = c
+        elif c == "test_key":
+            e = S.slug(S.clean("test_name"))
+        elif c in spec.numbers:
+            e = S.nan_null(f"{c}::DOUBLE")
+        elif c in spec.timestamps:
+            e = S.ts(c)
+        elif c in spec.dates:
+            e = f"{S.ts(c)}::DATE"
+        elif c in spec.booleans:
+            e = S.yes_no(S.clean(c))
+        elif c in spec.lower:
+            e = f"lower({S.clean(c)})"
+        else:
+            e = S.clean(c)
+        exprs.append(f"{e} AS {c}")
+    keys = list(FILE_KEYS) + list(spec.group_extra)
+    meds = [f"quantile_cont({'epoch_us(' + c + ')' if c in spec.timestamps else c}, 0.5) AS m_{c}"
+            for c in spec.median]
+    outs = []
+    for c in spec.output:
+        if c in spec.median:
+            m = f"make_timestamp(round(m_{c})::BIGINT)" if c in spec.timestamps else f"m_{c}"
+            outs.append(f"coalesce(t.{c}, {m}) AS {c}")
+        elif c in spec.false_fill:
+            outs.append(f"coalesce(t.{c}, false) AS {c}")
+        elif c in spec.unknown:
+            outs.append(f"coalesce(t.{c}, 'unknown') AS {c}")
+        else:
+            outs.append(f"t.{c}")
+    join = " AND ".join(f"t.{k} = m.{k}" for k in keys)
+    med_cte = (f", m AS (SELECT {', '.join(keys)}, {', '.join(meds)} FROM t GROUP BY ALL)" if meds else "")
+    frm = f"t JOIN m ON {join}" if meds else "t"
+    return (f"WITH t AS (SELECT {', '.join(exprs)} FROM {table}){med_cte}\n"
+            f"SELECT DISTINCT {', '.join(outs)} FROM {frm}")
+
+
+CLEAN_DIAGNOSES_SQL = clean_sql("diagnoses", DIAGNOSES)
+CLEAN_MEDICATIONS_SQL = clean_sql("medications", MEDICATIONS)
+CLEAN_VARIANTS_SQL = clean_sql("variants", VARIANTS)
+CLEAN_CLINICAL_NOTES_SQL = clean_sql("clinical_notes", NOTES)

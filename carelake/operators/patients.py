@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions import sqltext as S
+
 from carelake.operators.cleaning import PATIENTS, fill, typed
 
 FLAT_COLUMNS = ("patient_id", "first_name", "last_name", "date_of_birth", "sex", "blood_group",
@@ -171,3 +173,30 @@ def upsert_current_patients(alpha: DataFrame, beta: DataFrame) -> DataFrame:
     t = typed_with_arrival(alpha, beta).where(F.col("patient_id").isNotNull())
     best = t.groupBy("patient_id").agg(F.min(current_rank(t)).alias("_best"))
     return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in CURRENT_COLUMNS])
+
+
+# Expected results in DuckDB SQL.
+FLATTEN_BETA_SQL = """
+SELECT patient_id, name.given AS first_name, name.family AS last_name, birthdate AS date_of_birth, gender AS sex,
+       bloodtype AS blood_group, encounter.admissiondate AS admission_dt, encounter.dischargedate AS discharge_dt,
+       encounter.facility AS site, contact.phone AS contact_phone, contact.email AS contact_email, _source_file,
+       ingest_date FROM beta_patients
+"""
+
+
+def _key_sql(first: str, last: str, dob: str, sex: str, pid: str) -> str:
+    f, la, s = f"lower({S.clean(first)})", f"lower({S.clean(last)})", f"lower({S.clean(sex)})"
+    d = f"strftime({S.ts(dob)}::DATE, '%Y-%m-%d')"
+    sx = f"coalesce(CASE WHEN {s} = 'female' THEN 'f' WHEN {s} = 'male' THEN 'm' ELSE {s} END, '')"
+    return (f"CASE WHEN {f} IS NOT NULL AND {la} IS NOT NULL AND {d} IS NOT NULL "
+            f"THEN concat_ws('|', {f}, {la}, {d}, {sx}) "
+            f"WHEN {S.clean(pid)} IS NOT NULL THEN 'id:' || {S.clean(pid)} END")
+
+
+PATIENT_MATCH_KEYS_SQL = f"""
+SELECT 'alpha' AS source_site, {S.clean('patient_id')} AS patient_id, _source_file, ingest_date,
+       {_key_sql('first_name', 'last_name', 'date_of_birth', 'sex', 'patient_id')} AS match_key FROM alpha_patients
+UNION ALL
+SELECT 'beta', {S.clean('patient_id')}, _source_file, ingest_date,
+       {_key_sql('name.given', 'name.family', 'birthdate', 'gender', 'patient_id')} FROM beta_patients
+"""

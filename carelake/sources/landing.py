@@ -352,3 +352,18 @@ def schema_drift(landing: DataFrame, run_date) -> DataFrame:
     return other.select("dataset", "base_path", "path",
                         F.array_sort(F.array_except("base_cols", "cols")).alias("only_in_base"),
                         F.array_sort(F.array_except("cols", "base_cols")).alias("only_in_other"))
+
+
+# Expected result of routing in DuckDB SQL.
+ROUTE_FILES_SQL = """
+SELECT path, n AS file_name, coalesce(regexp_extract(lower(n), '(\\.[^.]*)$', 1), '') AS extension,
+       coalesce(regexp_extract(lower(n), '(\\.[^.]*)$', 1), '') IN ('.csv', '.xlsx', '.xls', '.parquet', '.json')
+         AS supported,
+       CASE WHEN contains(lower(n), 'note') THEN 'notes'
+            WHEN contains(lower(n), 'diagnos') OR contains(lower(n), 'icd') THEN 'diagnoses'
+            WHEN contains(lower(n), 'variant') OR contains(lower(n), 'genomic') THEN 'variants'
+            WHEN contains(lower(n), 'lab') OR contains(lower(n), 'test') THEN 'labs'
+            WHEN contains(lower(n), 'patient') THEN 'patients'
+            WHEN contains(lower(n), 'medication') THEN 'medications' END AS dataset
+FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS n FROM landing_files)
+"""
