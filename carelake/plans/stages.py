@@ -129,10 +129,18 @@ def run_all_stages(spark: SparkSession, base_dir: str, lake_root: str, start: st
                          ("high_risk_split", marts.high_risk_split(cohort, uni, snap_people))]:
             df.write.mode("overwrite").parquet(os.path.join(charts, name))
             out("charts", name, df, os.path.join(charts, name))
-    spark_rows = [(stage, name, path) for stage, name, path, _ in written]
-    counts = [df.count() for _, _, _, df in written]
-    pdf = pd.DataFrame([(s, n, p, c) for (s, n, p), c in zip(spark_rows, counts)],
-                       columns=["stage", "table_name", "path", "rows"])
+    # Rows are counted from what was written (Parquet answers from its
+    # footers) rather than by running each plan again.
+    records = []
+    for stage, name, path, df in written:
+        if name == "landing_report":
+            n = df.count()
+        elif stage == "marts" and name.startswith("profile_"):
+            n = spark.read.json(path).count()
+        else:
+            n = spark.read.parquet(path).count()
+        records.append((stage, name, path, n))
+    pdf = pd.DataFrame(records, columns=["stage", "table_name", "path", "rows"])
     return spark.createDataFrame(pdf, "stage string, table_name string, path string, rows long")
 
 
