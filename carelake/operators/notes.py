@@ -1,4 +1,4 @@
-"""Note categories: keyword rules, agreement with reviewers, a learned
+"""Note categories: keyword rules, agreement with expected categories, a learned
 classifier and labelling with a caller-supplied function."""
 
 from __future__ import annotations
