@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,11 +56,7 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder under the shared work root."""
-    root = work_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_code() -> None:
