@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelake.llm import mixing, near_duplicates, packing, quality_rules, substring_dedup
+from carelake.llm import (mixing, near_duplicates, neighbours, packing, quality_classifier, quality_rules, substring_dedup,
+                          toxicity, warc)
 from carelake.llm.words import SPACE_RUN
+from carelake.session import new_work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +46,39 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to, by its pairs of words."""
     groups = near_duplicates.near_duplicates(table(spark, folder, "documents"), shingle_words=2, similarity_percent=80)
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a lexicon learned from four fifths of the labelled documents."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lexicon = toxicity.fit_lexicon(docs, labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
+    return toxicity.toxicity_scores(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_terms")
+
+
+def grade_labels(labels: DataFrame) -> DataFrame:
+    """Ratings from 0 to 2: poor text, sound but toxic text, sound text."""
+    grade = F.when(F.col("quality") == 0, 0).when((F.col("quality") == 1) & F.col("toxic").isNotNull(), 2 - F.col("toxic"))
+    return labels.select("doc_id", grade.alias("label"))
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected quality grade of each document, and whether it is probably sound text."""
+    docs = table(spark, folder, "documents")
+    model = quality_classifier.train_grades(docs, grade_labels(table(spark, folder, "labels")), n_grades=3)
+    graded = quality_classifier.graded_documents(docs, model, least_grade=1)
+    return graded.select("doc_id", "expected_grade", "p_good", F.coalesce(F.col("p_good") >= 0.5, F.lit(True)).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as a web archive, and returns its records as read back."""
+    archive = new_work_dir(spark, "archive")
+    warc.write_warc(table(spark, folder, "pages"), archive)
+    return warc.read_warc(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)

@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType
 
-from carelake.llm.words import Rolling, Splitter, Words, text_blocks, text_column, with_columns
+from carelake.llm.words import Rolling, Splitter, Words, schema_with, text_blocks, text_column, with_columns
 from carelake.session import new_work_dir, ship_code
 
 CELL_BITS, TILE_BITS, SKETCH_ROWS = 27, 20, 2
@@ -248,9 +249,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     repeated = repeated_windows(docs.select(split.alias("split"), "text"), window_words)
     rows = docs.select(split.alias("split"), F.lit(None).cast("binary").alias("keys"), F.struct(*columns).alias("doc"))
     both = rows.unionByName(repeated, allowMissingColumns=True)
-    schema = docs.schema
-    for name in ("n_words", "n_removed"):
-        schema = schema.add(name, "long")
+    schema = schema_with(docs, ["n_words", "n_removed"], LongType())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The keys of a split come before its documents."""

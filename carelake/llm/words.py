@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
 SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 PLAIN = np.arange(1, 257, dtype=np.uint64)
@@ -116,3 +118,8 @@ def with_columns(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
     found = dict(zip(batch.schema.names, batch.columns))
     found |= {k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in columns.items()}
     return pa.RecordBatch.from_arrays(list(found.values()), names=list(found))
+
+
+def schema_with(docs: DataFrame, names: list[str], kind: DataType) -> StructType:
+    """The frame's schema with more columns of one type."""
+    return StructType([*docs.schema, *(StructField(n, kind) for n in names)])
