@@ -23,7 +23,7 @@ def word_count(text: str = "text") -> Column:
 
 def quality_weight(text: str = "text") -> Column:
     """1 for clean text, less for text with many symbols."""
-    share = F.regexp_count(text, F.lit(r"[#*$%&|<>!]")) / F.length(text)
+    share = F.regexp_count(text, F.lit(r"[#*$%&|<>!]")) / F.greatest(F.length(text), F.lit(1))
     weight = F.when(F.coalesce(share, F.lit(0.0)) < QUALITY_LEVELS[1.0], 1.0)
     return weight.when(share < QUALITY_LEVELS[0.5], 0.5).otherwise(0.25)
 

@@ -63,17 +63,17 @@ class GradeModel:
         return sigmoid((x @ self.weights)[:, None] - self.thresholds)
 
 
-def fit_grades(x: np.ndarray, grade: np.ndarray, n_grades: int, steps: int = 400, ridge: float = 1e-4) -> GradeModel:
+def fit_grades(x: np.ndarray, grade: np.ndarray, n_grades: int, steps: int = 200, ridge: float = 1e-4) -> GradeModel:
     """Maximum likelihood by Adam; thresholds are a first one and positive gaps, so they stay in order."""
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    x = (x - mean) / scale
+    x = ((x - mean) / scale).astype(np.float32)
     above = np.array([(grade > k).mean() for k in range(n_grades - 1)]).clip(0.01, 0.99)
     start = np.log((1 - above) / above)
     params = np.r_[np.zeros(x.shape[1]), start[0], np.log(np.maximum(np.diff(start), 0.05))]
     d, first, second, rows = x.shape[1], 0.0, 0.0, np.arange(len(grade))
     for step in range(1, steps + 1):
         cuts = np.cumsum(np.r_[params[d], np.exp(params[d + 1:])])
-        p = np.c_[np.ones(len(x)), sigmoid((x @ params[:d])[:, None] - cuts), np.zeros(len(x))]
+        p = np.c_[np.ones(len(x)), sigmoid((x @ params[:d].astype(x.dtype))[:, None] - cuts), np.zeros(len(x))]
         slope = p * (1 - p)
         likely = np.maximum(p[rows, grade] - p[rows, grade + 1], 1e-9)
         by_cut = np.zeros((len(x), n_grades + 1))
@@ -81,7 +81,7 @@ def fit_grades(x: np.ndarray, grade: np.ndarray, n_grades: int, steps: int = 400
         by_cut[rows, grade + 1] -= slope[rows, grade + 1] / likely
         to_cuts = -by_cut[:, 1:-1].mean(axis=0)
         tail = np.cumsum(to_cuts[::-1])[::-1]
-        slope = np.r_[x.T @ by_cut.sum(axis=1) / len(x) - ridge * params[:d], tail[0], tail[1:] * np.exp(params[d + 1:])]
+        slope = np.r_[by_cut.sum(axis=1).astype(x.dtype) @ x / len(x) - ridge * params[:d], tail[0], tail[1:] * np.exp(params[d + 1:])]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         params = params + 0.02 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
     weights = params[:d] / scale

@@ -95,7 +95,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 def usual_ranges(measures: DataFrame) -> DataFrame:
     """Per language and source, the lowest and highest share that counts as usual."""
-    aggs = [F.percentile_approx(F.col(s.part) / F.col(s.whole), [0.25, 0.75], 1000).alias(name) for name, s in SHARES.items()]
+    aggs = [F.percentile_approx(F.try_divide(s.part, s.whole), [0.25, 0.75], 1000).alias(name) for name, s in SHARES.items()]
     quartiles = measures.where("n_words > 0").groupBy("lang", "source").agg(*aggs)
     out = []
     for name, s in SHARES.items():
@@ -121,7 +121,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
                    | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     usual = F.lit(True)
     for name, s in SHARES.items():
-        share = F.col(s.part) / F.col(s.whole)
+        share = F.try_divide(s.part, s.whole)
         usual &= share <= F.col(f"{name}_high")
         if s.low_fails:
             usual &= share >= F.col(f"{name}_low")
