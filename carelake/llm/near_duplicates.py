@@ -157,14 +157,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     mates = entries.groupBy("doc_id").agg(F.sum("size").alias("mates"))
     entries = kept(entries.drop("size").join(mates, "doc_id"), "ranked")
 
-    same = sets.join(equal, ["set_a", "set_b"]).where("doc_id != first_id")
-    links = kept(same.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")), "links-0")
-    groups = smallest_reachable(links, "a", "b") if not links.isEmpty() else links.toDF("component", "node")
-    tested, round_no = None, 0
+    links = groups = tested = None
+    round_no = 0
     while True:
         round_no += 1
-        placed = kept(entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                      .withColumn("component", F.coalesce("component", "doc_id")), f"placed-{round_no}")
+        placed = entries.withColumn("component", F.col("doc_id")) if groups is None else kept(
+            entries.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), f"placed-{round_no}")
         open_buckets = (placed.groupBy("bucket")
                         .agg(F.mode("component", deterministic=True).alias("largest"),
                              F.min("component").alias("low"), F.max("component").alias("high"))
@@ -182,11 +180,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
         found = kept(confirmed(docs, pairs, shingle_words, fold_case, similarity_percent), f"links-{round_no}")
         if found.isEmpty():
             break
-        links = links.union(found)
-        groups = smallest_reachable(links, "a", "b")
-    groups = groups.select(F.col("node").alias("doc_id"), "component")
-    return (sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+        links = found if links is None else links.union(found)
+        groups = smallest_reachable(links, "a", "b").withColumnRenamed("node", "doc_id")
+    if groups is not None:
+        found = groups.withColumnRenamed("doc_id", "first_id")
+        equal = equal.join(found, "first_id", "left").withColumn("first_id", F.coalesce("component", "first_id")).drop("component")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id"))
+    return (sets.join(equal, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", component.alias("component_id")))
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:

@@ -64,9 +64,10 @@ class GradeModel:
 
 
 def fit_grades(x: np.ndarray, grade: np.ndarray, n_grades: int, steps: int = 200, ridge: float = 1e-4) -> GradeModel:
-    """Maximum likelihood by Adam; thresholds are a first one and positive gaps, so they stay in order."""
+    """Maximum likelihood by Adam, on ``x`` standardised in place; thresholds are a first one and positive gaps, so they stay in order."""
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    x = ((x - mean) / scale).astype(np.float32)
+    x -= mean
+    x /= scale
     above = np.array([(grade > k).mean() for k in range(n_grades - 1)]).clip(0.01, 0.99)
     start = np.log((1 - above) / above)
     params = np.r_[np.zeros(x.shape[1]), start[0], np.log(np.maximum(np.diff(start), 0.05))]
@@ -104,10 +105,11 @@ def train_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, most_labell
                                                  names=["label", "x"])
 
     rows = labelled_sample(docs, ratings, most_labelled).select("text", "label").mapInArrow(run, "label int, x binary").toArrow()
-    grade = rows["label"].to_numpy()
-    if len(np.unique(grade)) < 2:
-        return None
-    return fit_grades(np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(-1, N_FEATURES), grade, n_grades)
+    grade, x = rows["label"].to_numpy(), np.empty((len(rows), N_FEATURES), np.float32)
+    for at, row in enumerate(rows["x"]):
+        x[at] = np.frombuffer(row.as_buffer(), np.float32)
+    del rows
+    return fit_grades(x, grade, n_grades) if len(np.unique(grade)) > 1 else None
 
 
 def graded_documents(docs: DataFrame, model: GradeModel | None, least_grade: int = 1) -> DataFrame:
