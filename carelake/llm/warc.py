@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelake.session import ship_code
+from carelake.session import new_work_dir, ship_code
 
 #: Shortest payload that a revisit record may stand for.
 LEAST_REVISIT_BYTES = 1000
@@ -42,8 +42,12 @@ def records(pages: DataFrame) -> DataFrame:
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"))
     rows = rows.select("*", F.length("payload").cast("long").alias("length"), F.sha1("payload").alias("digest"))
+    # Written first: Spark then knows its size, and if it is small, leaves the payloads where they are.
+    path = new_work_dir(pages.sparkSession, "responses")
     kept = (rows.where(F.col("length") >= LEAST_REVISIT_BYTES).groupBy("digest", "length")
             .agg(F.max("page_id").alias("response"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+    kept.write.parquet(path)
+    kept = pages.sparkSession.read.parquet(path)
     again = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
     return (rows.join(kept, ["digest", "length"], "left")
             .select("page_id", "url", "length", "digest", "response", F.when(~again, F.col("payload")).alias("payload")))
@@ -177,4 +181,4 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     schema = ("page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, "
               "payload_digest string")
-    return manifest.select("file").repartition("file").mapInArrow(read, schema)
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInArrow(read, schema)
