@@ -6,12 +6,14 @@ Spark plans can be checked against an independent engine.
 
 from __future__ import annotations
 
+from carelake.functions.text import WHITE_SPACE
+
 TOKENS = "('', 'NA', 'N/A', 'null', 'None')"
 _LAYOUTS = ("%Y-%m-%d", "%m/%d/%Y", "%d-%b-%Y", "%Y%m%d")
 
 
 def trim(x: str) -> str:
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({x}, '{WHITE_SPACE}')"
 
 
 def clean(x: str) -> str:

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every Unicode white-space character; extracts hold no-break spaces around names.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
 # Texts that mean "missing" once surrounding white space is removed (exact case).
 NULL_TOKENS = ("", "NA", "N/A", "null", "None")
 
@@ -14,8 +18,8 @@ def col(c: str | Column) -> Column:
 
 
 def trim_ws(c: str | Column) -> Column:
-    """Strip leading and trailing white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    """Strip leading and trailing white space of any kind (``trim`` alone takes spaces only)."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: str | Column) -> Column:
@@ -51,3 +55,10 @@ def slug(c: str | Column, blank: str | None = "unknown") -> Column:
     if blank is None:
         return key
     return F.when(col(c).isNull() | (t == ""), F.lit(blank)).otherwise(key)
+
+
+def plain_number(c: str | Column) -> Column:
+    """A double as decimal text with a fractional digit and no exponent."""
+    text = col(c).cast("string")
+    digits = F.regexp_replace(col(c).try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)

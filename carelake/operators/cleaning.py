@@ -203,14 +203,13 @@ def cleaning_report(df: DataFrame, spec: CleanSpec, dataset: str | None = None)
     """
     filled = fill(typed(df, spec, keep=() if dataset else ("_dataset",)), spec,
                   keep=() if dataset else ("_dataset",))
-    name = F.lit(dataset) if dataset else F.min("_dataset")
-    before = filled.groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("rows_in"),
-                                            F.sum("_nulls_filled").alias("nulls_handled"),
-                                            name.alias("dataset"))
-    after = (filled.drop("_nulls_filled", "_dataset").dropDuplicates()
-             .groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("rows_out")))
-    return (before.join(after, list(FILE_KEYS))
-            .select("dataset", *FILE_KEYS, "rows_in", "rows_out",
+    # One pass: exact repeats are counted per distinct row, and files are summed from those.
+    named = filled.withColumn("_dataset", F.lit(dataset)) if dataset else filled
+    distinct = named.groupBy(*spec.output).agg(F.count(F.lit(1)).alias("_rows"), F.sum("_nulls_filled").alias("_filled"),
+                                               F.min("_dataset").alias("_dataset"))
+    files = distinct.groupBy(*FILE_KEYS).agg(F.sum("_rows").alias("rows_in"), F.count(F.lit(1)).alias("rows_out"),
+                                             F.sum("_filled").alias("nulls_handled"), F.min("_dataset").alias("dataset"))
+    return (files.select("dataset", *FILE_KEYS, "rows_in", "rows_out",
                     (F.col("rows_in") - F.col("rows_out")).alias("duplicates_removed"),
                     F.col("nulls_handled").cast("long").alias("nulls_handled"),
                     F.lit(0).alias("encoding_fixed")))

@@ -148,14 +148,13 @@ def cross_site_merge_pairs(alpha: DataFrame, beta: DataFrame) -> DataFrame:
 
 CURRENT_COLUMNS = ("patient_id", "source_site", "ingest_date", "first_name", "last_name", "date_of_birth",
                    "sex", "blood_group", "site")
-_CURRENT_SCORED = ("first_name", "last_name", "date_of_birth", "sex", "blood_group", "site")
 
 
 def current_rank(df: DataFrame) -> Column:
     """Ordering struct whose minimum is the newest, most complete delivery."""
     order = [(-F.datediff(F.to_date("ingest_date"), F.lit("1970-01-01").cast("date"))).alias("d"),
              (-F.unix_micros("_ingestion_time")).alias("t"),
-             (-_score(_CURRENT_SCORED)).alias("s")]
+             (-_score()).alias("s")]
     ties = []
     for c in CURRENT_COLUMNS[1:]:
         ties += [F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}")]

@@ -1,91 +1,69 @@
 """Exact quantiles per group without holding a whole group in one task.
 
 Quantiles are interpolated linearly at position ``p * (n - 1)`` of the sorted
-non-null values, the rule of SQL ``percentile_cont``.  A group of up to
-``whole_group`` values is gathered and sorted as is.  For a larger group a
-first aggregate brackets each target rank with Spark's streaming quantile
-summary (rank error at most ``n / accuracy``); a second aggregate counts the
-values below the bracket and gathers only the values inside it, about
-``6 n / accuracy`` of them, from which the exact order statistics are read.
-Both aggregates combine partial results on the map side, so a hot group is
-spread over every map task and only its bracket meets in one place.
+non-null values, the rule of SQL ``percentile_cont``.  Rows are first counted
+per distinct value, which combines on the map side, so equal values cost one
+row however many they are.  The distinct values of a group are then cut into
+ranges; running counts over the ranges tell where each target rank lies, and
+only inside a range are values put in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-DEFAULT_WHOLE_GROUP = 50_000
+RANGES = 64
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
     """Inner join on ``by`` where null keys match each other."""
     renamed = right.select(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(by)],
                            *[c for c in right.columns if c not in by])
-    cond = None
-    for i, c in enumerate(by):
-        e = F.col(c).eqNullSafe(F.col(f"_key{i}"))
-        cond = e if cond is None else cond & e
-    return left.join(renamed, cond, "inner").drop(*[f"_key{i}" for i in range(len(by))])
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(by)))
+    return left.join(renamed, same).drop(*[f"_key{i}" for i in range(len(by))])
 
 
-def quantiles(df: DataFrame, by: list[str], value: str | Column, probs: dict[str, float],
-              accuracy: int = DEFAULT_ACCURACY, whole_group: int = DEFAULT_WHOLE_GROUP) -> DataFrame:
+def quantiles(df: DataFrame, by: list[str], value: str | Column, probs: dict[str, float]) -> DataFrame:
     """One row per group with a non-null value: ``by`` columns, ``n`` and one
     double column per entry of ``probs`` (name -> probability)."""
     v = F.col(value) if isinstance(value, str) else value
-    base = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    eps = 1.0 / accuracy
-    names = list(probs)
-    first = [F.count("_v").alias("n")]
-    for i, name in enumerate(names):
-        p = probs[name]
-        band = F.array(F.lit(max(0.0, p - 3 * eps)), F.lit(min(1.0, p + 3 * eps)))
-        first.append(F.percentile_approx("_v", band, accuracy).alias(f"_b{i}"))
-    stats = base.groupBy(*by).agg(*first)
-    small = F.col("n") <= whole_group
-    bounds = stats.select(
-        *by, "n",
-        *[F.when(small, F.lit(float("-inf"))).otherwise(F.col(f"_b{i}")[0]).alias(f"_lo{i}") for i in range(len(names))],
-        *[F.when(small, F.lit(float("inf"))).otherwise(F.col(f"_b{i}")[1]).alias(f"_hi{i}") for i in range(len(names))],
-    )
-    if by:
-        joined = _null_safe_join(base, bounds, by)
-    else:
-        # One global group: its single bounds row is read on the driver and
-        # applied as literals, so no join is needed.
-        row = bounds.first()
-        if row is None:
-            return bounds.select("n", *[F.lit(None).cast("double").alias(n) for n in names])
-        joined = base.select("_v", *[F.lit(row[c]).cast("double" if c != "n" else "long").alias(c)
-                                     for c in bounds.columns])
-    second = [F.first("n").alias("n")]
-    for i in range(len(names)):
-        lo, hi, x = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col("_v")
-        second.append(F.count_if(x < lo).alias(f"_below{i}"))
-        second.append(F.array_sort(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias(f"_win{i}"))
-    gathered = joined.groupBy(*by).agg(*second)
+    keys = by or ["_all"]
+    rows = df.select(*by, *([] if by else [F.lit(1).alias("_all")]), v.cast("double").alias("_v"))
+    counts = (rows.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_count")))
+
+    cuts = F.percentile_approx("_v", [i / RANGES for i in range(1, RANGES)], 10 * RANGES)
+    placed = _null_safe_join(counts, counts.groupBy(*keys).agg(F.sum("_count").alias("n"), cuts.alias("_cuts")), keys)
+    placed = placed.select(*keys, "_v", "_count", "n", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_range"))
+
+    ranges = placed.groupBy(*keys, "_range").agg(F.sum("_count").alias("_inside"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*keys, "_range", F.coalesce(F.sum("_inside").over(earlier), F.lit(0)).alias("_before"))
+    upto = F.sum("_count").over(Window.partitionBy(*keys, "_range").orderBy("_v"))
+    ranked = (_null_safe_join(placed, ranges, [*keys, "_range"])
+              .withColumn("_upto", F.col("_before") + upto).withColumn("_from", F.col("_upto") - F.col("_count")))
+
+    aggs = [F.first("n").alias("n")]
+    for i, p in enumerate(probs.values()):
+        rank = F.floor(F.lit(p) * (F.col("n") - 1))
+        for name, at in (("low", rank), ("high", F.least(rank + 1, F.col("n") - 1))):
+            aggs.append(F.max(F.when((F.col("_from") <= at) & (at < F.col("_upto")), F.col("_v"))).alias(f"_{name}{i}"))
     out = [*by, "n"]
-    for i, name in enumerate(names):
-        p = probs[name]
-        pos = F.lit(p) * (F.col("n") - 1)
-        k = F.floor(pos)
-        frac = pos - k
-        idx = (k - F.col(f"_below{i}") + 1).cast("int")
-        win = F.col(f"_win{i}")
-        lower = F.try_element_at(win, idx)
-        upper = F.coalesce(F.try_element_at(win, idx + 1), lower)
-        out.append(F.when(frac == 0, lower).otherwise(lower + frac * (upper - lower)).alias(name))
-    return gathered.select(*out)
+    for i, (name, p) in enumerate(probs.items()):
+        place = F.lit(p) * (F.col("n") - 1)
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        out.append((low + (place - F.floor(place)) * (high - low)).alias(name))
+    return ranked.groupBy(*keys).agg(*aggs).select(*out)
 
 
 def iqr_fences(df: DataFrame, by: list[str], value: str | Column, k: float = 1.5,
-               center: str = "quartiles", **kw) -> DataFrame:
+               center: str = "quartiles") -> DataFrame:
     """Per-group fences.  ``center='quartiles'``: [q1 - k IQR, q3 + k IQR];
     ``center='median'``: [median - k IQR, median + k IQR]."""
-    q = quantiles(df, by, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, **kw)
+    q = quantiles(df, by, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     if center == "median":
         lo, hi = F.col("median") - k * iqr, F.col("median") + k * iqr

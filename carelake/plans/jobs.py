@@ -123,6 +123,10 @@ def pathogenic_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Unified record and cohort ---------------------------------------------------
 
+def _people(t: Tables) -> DataFrame:
+    return patients.unify_site_patients(t.alpha_patients, t.beta_patients)
+
+
 def _snapshot(t: Tables) -> str | None:
     """Newest snapshot of the patient extracts, which is the newest unified snapshot."""
     both = t.alpha_patients.select("ingest_date").unionByName(t.beta_patients.select("ingest_date"))
@@ -145,14 +149,13 @@ def high_risk_patient_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def high_risk_patients(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants), _unified(t),
-                                      _snapshot(t))
+    snapshot = _snapshot(t)
+    return unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants),
+                                      unified.risk_records(_people(t), t.lab_results, t.variants, snapshot), snapshot)
 
 
 # Marts and charts --------------------------------------------------------------
 
-
-
 def patient_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return marts.patient_summary(patients.unify_site_patients(t.alpha_patients, t.beta_patients),
@@ -181,14 +184,16 @@ def variant_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def age_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return marts.age_histogram(_unified(t), snapshot=_snapshot(t))
+    return marts.age_histogram(_people(t), snapshot=_snapshot(t))
 
 
 def high_risk_split(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    u, snap = _unified(t), _snapshot(t)
-    cohort = unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants), u, snap)
-    return marts.high_risk_split(cohort, u, snap)
+    people, snap = _people(t), _snapshot(t)
+    known = people.where(F.col("patient_id").isNotNull()).withColumn("_people", F.lit(1))
+    cohort = unified.high_risk_patient_ids(t.lab_results, t.variants).join(
+        known.where(F.col("ingest_date") == snap).select("patient_id", "_people"), "patient_id", "left")
+    return marts.high_risk_split(cohort, people, snap)
 
 
 # Anomalies ---------------------------------------------------------------------
@@ -200,12 +205,12 @@ def _facts(t: Tables) -> dict[str, DataFrame]:
 
 def anomaly_impossible_age(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return anomalies.impossible_age(_unified(t), snapshot=_snapshot(t))
+    return anomalies.impossible_age(_people(t), snapshot=_snapshot(t))
 
 
 def anomaly_missing_critical(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return anomalies.missing_critical(_unified(t), snapshot=_snapshot(t))
+    return anomalies.missing_critical(_people(t), snapshot=_snapshot(t))
 
 
 def anomaly_extreme_lab(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,12 +223,12 @@ def anomaly_duplicate_visit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def anomaly_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return anomalies.orphans(_unified(t), _facts(t), snapshot=_snapshot(t))
+    return anomalies.orphans(_people(t), _facts(t), snapshot=_snapshot(t))
 
 
 def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return anomalies.detect_anomalies(_unified(t), t.lab_results, _facts(t), snapshot=_snapshot(t))
+    return anomalies.detect_anomalies(_people(t), t.lab_results, _facts(t), snapshot=_snapshot(t))
 
 
 # Profiles ----------------------------------------------------------------------
@@ -301,12 +306,12 @@ def quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return quality.orphan_counts(_unified(t), _facts(t))
+    return quality.orphan_counts(_people(t), _facts(t))
 
 
 def orphans_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return quality.orphan_counts(_unified(t), _facts(t), by_file=True)
+    return quality.orphan_counts(_people(t), _facts(t), by_file=True)
 
 
 def _run_date(landing: DataFrame):
@@ -323,7 +328,7 @@ def quality_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     people = patients.unify_site_patients(t.alpha_patients, t.beta_patients)
     metrics = quality.cleaning_metrics(_tables(t), people)
-    orphans = quality.orphan_counts(_unified(t), _facts(t))
+    orphans = quality.orphan_counts(people, _facts(t))
     drift = land.schema_drift(t.landing_files, _run_date(t.landing_files))
     return quality.quality_overview(metrics, orphans, drift)
 
@@ -351,10 +356,6 @@ def parse_json_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return land.parse_json_extracts(_t(spark, base_dir).landing_files)
 
 
-def read_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return land.read_workbooks(_t(spark, base_dir).landing_files)
-
-
 def normalize_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return land.normalize_column_names(_t(spark, base_dir).landing_files)
 

@@ -113,7 +113,7 @@ def run_all_stages(spark: SparkSession, base_dir: str, lake_root: str, start: st
             stamp = src.agg(F.max("_ingestion_time")).first()[0]
             out("marts", f"profile_{name}", df, write_report(df, os.path.join(reports, name), name, stamp, None))
     if "anomalies" in todo:
-        table = anomalies.detect_anomalies(uni, t.lab_results, facts, snapshot=snap_people)
+        table = anomalies.detect_anomalies(people, t.lab_results, facts, snapshot=snap_people)
         out("anomalies", "anomaly_detection", table,
             write_snapshot_table(table, lake_root, "anomaly_detection", snap_people))
     if "quality" in todo:
@@ -123,7 +123,7 @@ def run_all_stages(spark: SparkSession, base_dir: str, lake_root: str, start: st
         charts = os.path.join(lake_root, "charts")
         cohort = unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants), uni,
                                             snap_people)
-        for name, df in [("age_histogram", marts.age_histogram(uni, snapshot=snap_people)),
+        for name, df in [("age_histogram", marts.age_histogram(people, snapshot=snap_people)),
                          ("lab_histograms", lab_ops.lab_histograms(t.lab_results)),
                          ("variant_scatter", marts.variant_scatter(t.variants)),
                          ("high_risk_split", marts.high_risk_split(cohort, uni, snap_people))]:
@@ -150,8 +150,6 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     tables = {n: getattr(t, n) for n in quality.DATE_COLUMNS}
     people = patients.unify_site_patients(t.alpha_patients, t.beta_patients)
-    uni = unified.build_unified_patients(t.alpha_patients, t.beta_patients, t.lab_results, t.diagnoses,
-                                         t.medications, t.variants)
     facts = {"labs": t.lab_results, "diagnoses": t.diagnoses, "medications": t.medications,
              "variants": t.variants}
     files = t.landing_files
@@ -162,7 +160,7 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("ingestion").alias("section"), "dataset", F.lit(None).cast("string").alias("source_file"),
         F.lit(str(day)).alias("ingest_date"), "metric", "column_name", F.col("value").cast("double"))
     met = quality.cleaning_metrics(tables, people)
-    orph = quality.orphan_counts(uni, facts, by_file=True)
+    orph = quality.orphan_counts(people, facts, by_file=True)
     met = met.join(orph.withColumnRenamed("orphan_ids", "orphan_ids_by_source"),
                    ["dataset", "_source_file", "ingest_date"], "left") \
         .withColumn("orphan_ids_by_source", F.coalesce("orphan_ids_by_source", F.lit(0)))
@@ -183,7 +181,7 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit(str(day)).alias("ingest_date"), F.lit("columns_differing").alias("metric"),
         F.concat_ws(",", F.array_union("only_in_base", "only_in_other")).alias("column_name"),
         (F.size("only_in_base") + F.size("only_in_other")).cast("double").alias("value"))
-    orphans = quality.orphan_counts(uni, facts).select(
+    orphans = quality.orphan_counts(people, facts).select(
         F.lit("orphans").alias("section"), "dataset", F.lit(None).cast("string").alias("source_file"),
         "ingest_date", F.lit("orphan_ids").alias("metric"), F.lit(None).cast("string").alias("column_name"),
         F.col("orphan_ids").cast("double").alias("value"))
@@ -211,19 +209,16 @@ def _manifest_rows(batches):
 
 def zone_manifest(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every data file of the raw, refined and consumption zones: relative
-    path, modification time, SHA-256, and Parquet row count and schema."""
+    path, modification time, SHA-256, and Parquet row count and schema.
+
+    The zones may lie in any store that Spark reads; a missing zone is an error."""
     ship_code()
     parts = []
     for zone in ("raw", "refined", "consumption"):
         path = os.path.join(lake_root, zone)
-        if not os.path.exists(path):
-            continue
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                  .option("pathGlobFilter", "*.parquet").load(path))
         parts.append(files.withColumn("zone", F.lit(zone)))
-    if not parts:
-        return spark.createDataFrame([], "zone string, path string, modification_time timestamp, length long, "
-                                         "sha256 string, row_count long, schema array<struct<name:string,dtype:string>>")
     files = parts[0]
     for p in parts[1:]:
         files = files.unionByName(p)
@@ -231,7 +226,6 @@ def zone_manifest(spark: SparkSession, lake_root: str) -> DataFrame:
                         F.sha2("content", 256).alias("sha256"))
     meta = files.select("path", "content").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path") \
         .mapInPandas(_manifest_rows, "path string, row_count long, schema array<struct<name:string,dtype:string>>")
-    root = "file:" + os.path.abspath(lake_root) if not lake_root.startswith(("file:", "hdfs:", "s3")) else lake_root
-    rel = F.regexp_replace("path", "^" + root.replace(".", "\\.") + "/?", "")
+    rel = F.concat_ws("/", "zone", F.element_at(F.split("path", F.concat(F.lit("/"), "zone", F.lit("/"))), -1))
     return base.join(meta, "path").select("zone", rel.alias("path"), "modification_time", "length", "sha256",
                                           "row_count", "schema").orderBy("path")

@@ -9,6 +9,7 @@ import csv
 import io
 import json
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 
@@ -28,6 +29,7 @@ def decode(data: bytes) -> tuple[str, str]:
 
 def csv_records(text: str):
     """Header and data records of a CSV text; blank lines are skipped."""
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(text, newline=""))
     header = None
     for row in reader:
@@ -42,6 +44,7 @@ def csv_records(text: str):
 
 
 def csv_header(text: str) -> list[str] | None:
+    csv.field_size_limit(sys.maxsize)
     for row in csv.reader(io.StringIO(text, newline="")):
         if row:
             return row
@@ -59,7 +62,7 @@ def _loads(s: str):
 def json_records(text: str) -> list[dict] | None:
     """Records of a JSON text: newline-delimited objects, else one array of
     objects or one object.  ``None`` when the text does not parse."""
-    lines = [ln for ln in text.splitlines() if ln.strip()]
+    lines = [ln for ln in text.split("\n") if ln.strip()]
     if not lines:
         return None
     try:
@@ -80,9 +83,14 @@ def json_records(text: str) -> list[dict] | None:
 
 
 def _json_text(v) -> str:
+    """JSON text with numbers as they were written."""
     if isinstance(v, _Num):
         return str(v)
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False, default=str)
+    if isinstance(v, list):
+        return "[" + ",".join(map(_json_text, v)) + "]"
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{_json_text(k)}:{_json_text(x)}" for k, x in v.items()) + "}"
+    return json.dumps(v, ensure_ascii=False)
 
 
 def flatten(record: dict, prefix: str = "") -> dict[str, str | None]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from carelake.functions.codes import EXTENSIONS, PATIENT_ID_ALIASES, extension, file_name, route_dataset
 from carelake.session import ship_code, work_root
 from carelake.sources import extracts as X
+from carelake.sources.tables import LINEAGE
 
 RECORD_SCHEMA = "path string, record long, fields map<string,string>, columns array<string>, error string"
 
@@ -47,70 +48,39 @@ def detect_file_encoding(landing: DataFrame) -> DataFrame:
         F.when(valid, F.char_length(raw)).otherwise(F.length("content")).cast("long").alias("decoded_chars"))
 
 
-def _csv_cells(batches):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            if content is None or len(content) == 0:
-                continue
-            text, _ = X.decode(bytes(content))
-            for rec, (header, row) in enumerate(X.csv_records(text), start=1):
-                for pos, name in enumerate(header, start=1):
-                    v = row[pos - 1] if pos - 1 < len(row) else None
-                    out.append((path, rec, pos, name, None if v is None or v in X.CSV_NA else v))
-        yield pd.DataFrame(out, columns=["path", "record", "column_position", "column_name", "value"])
+def _each_file(rows_of, columns: list[str]):
+    """Runs ``rows_of(path, bytes)`` on one file after another, so that a task holds one file's rows."""
+    def run(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rows = list(rows_of(path, bytes(content) if content is not None else b""))
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns)
+    return run
+
+
+def _csv_cells(path: str, data: bytes):
+    for rec, (header, row) in enumerate(X.csv_records(X.decode(data)[0]), start=1):
+        for pos, name in enumerate(header, start=1):
+            v = row[pos - 1] if pos - 1 < len(row) else None
+            yield path, rec, pos, name, None if v is None or v in X.CSV_NA else v
 
 
 def parse_csv_extracts(landing: DataFrame) -> DataFrame:
     files = _spread(landing.where(extension(file_name("path")) == ".csv").select("path", "content"))
-    return files.mapInPandas(_csv_cells, "path string, record long, column_position int, column_name string, "
+    return files.mapInPandas(_each_file(_csv_cells, ["path", "record", "column_position", "column_name", "value"]), "path string, record long, column_position int, column_name string, "
                                          "value string")
 
 
-def _json_fields(batches):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            if content is None or len(content) == 0:
-                continue
-            text, _ = X.decode(bytes(content))
-            recs = X.json_records(text)
-            if not recs:
-                continue
-            for i, r in enumerate(recs, start=1):
-                for k, v in X.flatten(r).items():
-                    out.append((path, i, k, v))
-        yield pd.DataFrame(out, columns=["path", "record", "field", "value"])
+def _json_fields(path: str, data: bytes):
+    for i, record in enumerate(X.json_records(X.decode(data)[0]) or [], start=1):
+        for k, v in X.flatten(record).items():
+            yield path, i, k, v
 
 
 def parse_json_extracts(landing: DataFrame) -> DataFrame:
     files = _spread(landing.where(extension(file_name("path")) == ".json").select("path", "content"))
-    return files.mapInPandas(_json_fields, "path string, record long, field string, value string")
-
-
-def _workbook_cells(batches):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                rows = X.workbook_rows(bytes(content))
-            except Exception:
-                continue
-            if not rows:
-                continue
-            header = rows[0]
-            for rec, row in enumerate(rows[1:], start=1):
-                for pos, name in enumerate(header, start=1):
-                    v = row[pos - 1] if pos - 1 < len(row) else None
-                    out.append((path, rec, pos, name, None if v is None or v in X.CSV_NA else v))
-        yield pd.DataFrame(out, columns=["path", "record", "column_position", "column_name", "value"])
-
-
-def read_workbooks(landing: DataFrame) -> DataFrame:
-    """First sheet of each .xlsx file, first row as header, in the CSV reader's shape."""
-    files = _spread(landing.where(extension(file_name("path")) == ".xlsx").select("path", "content"))
-    return files.mapInPandas(_workbook_cells, "path string, record long, column_position int, "
-                                              "column_name string, value string")
+    return files.mapInPandas(_each_file(_json_fields, ["path", "record", "field", "value"]), "path string, record long, field string, value string")
 
 
 def _patient_alias(names: list[str]) -> int | None:
@@ -170,59 +140,61 @@ def landing_file_manifest(landing: DataFrame) -> DataFrame:
 
 # Landing ---------------------------------------------------------------------
 
-def _records(batches):
-    """One row per record with normalized field names; a failing file gives
-    one row with ``error`` set."""
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            ext = os.path.splitext(path.rsplit("/", 1)[-1].lower())[1]
-            try:
-                if content is None or len(content) == 0:
-                    raise ValueError("empty file")
-                data = bytes(content)
-                recs: list[dict] = []
-                if ext == ".csv":
-                    text, _ = X.decode(data)
-                    for header, row in X.csv_records(text):
-                        recs.append({h: (row[i] if i < len(row) else None) for i, h in enumerate(header)})
-                    recs = [{k: (None if v is None or v in X.CSV_NA else v) for k, v in r.items()} for r in recs]
-                elif ext == ".json":
-                    parsed = X.json_records(X.decode(data)[0])
-                    if parsed is None:
-                        raise ValueError("unparseable json")
-                    recs = [X.flatten(r) for r in parsed]
-                elif ext == ".parquet":
-                    table = X.parquet_table(data)
-                    for r in table.to_pylist():
-                        recs.append({k: (None if v is None else str(v)) for k, v in r.items()})
-                elif ext == ".xlsx":
-                    rows = X.workbook_rows(data)
-                    header = rows[0] if rows else []
-                    for row in rows[1:]:
-                        recs.append({h: (row[i] if i < len(row) else None) for i, h in enumerate(header)})
-                else:
-                    raise ValueError("unsupported extension")
-                if not recs:
-                    raise ValueError("no records")
-                names = []
-                for r in recs:
-                    for k in r:
-                        if k not in names:
-                            names.append(k)
-                norm = [X.normalize_name(n) for n in names]
-                pid = _patient_alias(norm)
-                final = [("patient_id" if i == pid else n) for i, n in enumerate(norm)]
-                mapping = dict(zip(names, final))
-                for i, r in enumerate(recs, start=1):
-                    out.append((path, i, {mapping[k]: v for k, v in r.items()}, final, None))
-            except Exception as exc:
-                out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"[:200]))
-        yield pd.DataFrame(out, columns=["path", "record", "fields", "columns", "error"])
+def landed_columns(names: list[str]) -> list[str]:
+    """Column names in the raw zone: normalized, the first patient id alias as patient_id.
+
+    A name that is taken, by another column or by the lineage, gets a number.
+    """
+    norm = [X.normalize_name(n) for n in names]
+    pid = _patient_alias(norm)
+    out: list[str] = [""] * len(norm)
+    taken = set(LINEAGE) | {"dataset"}
+    for i in sorted(range(len(norm)), key=lambda i: i != pid):
+        name, n = "patient_id" if i == pid else norm[i], 2
+        while name in taken:
+            name, n = f"{norm[i]}_{n}", n + 1
+        out[i] = name
+        taken.add(name)
+    return out
+
+
+def _file_records(path: str, data: bytes) -> list[dict]:
+    ext = os.path.splitext(path.rsplit("/", 1)[-1].lower())[1]
+    if not data:
+        raise ValueError("empty file")
+    if ext == ".csv":
+        return [{h: (None if i >= len(row) or row[i] in X.CSV_NA else row[i]) for i, h in enumerate(header)}
+                for header, row in X.csv_records(X.decode(data)[0])]
+    if ext == ".json":
+        parsed = X.json_records(X.decode(data)[0])
+        if parsed is None:
+            raise ValueError("unparseable json")
+        return [X.flatten(r) for r in parsed]
+    if ext == ".parquet":
+        return [{k: (None if v is None else str(v)) for k, v in r.items()} for r in X.parquet_table(data).to_pylist()]
+    if ext == ".xlsx":
+        rows = X.workbook_rows(data)
+        return [{h: (row[i] if i < len(row) else None) for i, h in enumerate(rows[0])} for row in rows[1:]]
+    raise ValueError("unsupported extension")
+
+
+def _records(path: str, data: bytes):
+    """One row per record with its columns' landed names; a failing file gives one row with ``error`` set."""
+    try:
+        records = _file_records(path, data)
+        if not records:
+            raise ValueError("no records")
+    except Exception as exc:
+        return [(path, None, None, None, f"{type(exc).__name__}: {exc}")]
+    names = list(dict.fromkeys(k for r in records for k in r))
+    final = landed_columns(names)
+    new = dict(zip(names, final))
+    return [(path, i, {new[k]: v for k, v in r.items()}, final, None) for i, r in enumerate(records, start=1)]
 
 
 def parsed_records(files: DataFrame) -> DataFrame:
-    return _spread(files.select("path", "content")).mapInPandas(_records, RECORD_SCHEMA)
+    return _spread(files.select("path", "content")).mapInPandas(
+        _each_file(_records, ["path", "record", "fields", "columns", "error"]), RECORD_SCHEMA)
 
 
 def landed_names(spark: SparkSession, raw_root: str, run_date) -> DataFrame:
@@ -290,9 +262,7 @@ def write_landed(spark, report, recs, landing, raw_root, run_date, stamp) -> Non
         by_dataset.setdefault(r["dataset"], []).append(r["c"])
     for dataset, cols in sorted(by_dataset.items()):
         part = rows.where(F.col("dataset") == dataset)
-        lineage = {"_source_file", "_ingestion_time", "_dataset", "_batch_id", "ingest_date", "dataset"}
-        data_cols = sorted(c for c in cols if c not in lineage)
-        out = part.select(*[F.col("fields")[c].alias(c) for c in data_cols],
+        out = part.select(*[F.col("fields")[c].alias(c) for c in sorted(cols)],
                           F.col("file_name").alias("_source_file"),
                           F.lit(stamp).cast("timestamp").alias("_ingestion_time"),
                           F.lit(dataset).alias("_dataset"), "_batch_id",

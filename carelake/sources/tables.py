@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 PATIENT_TABLES = ("alpha_patients", "beta_patients")
@@ -20,23 +18,11 @@ LINEAGE = ("_source_file", "_ingestion_time", "_dataset", "_batch_id", "ingest_d
 
 
 def table_path(base_dir: str, name: str) -> str:
-    base = base_dir.rstrip("/")
-    single = f"{base}/{name}.parquet"
-    if base.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:")) or os.path.exists(single):
-        return single
-    return f"{base}/{name}"
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table.  An input that splits into fewer scan tasks than the
-    session's parallelism (a single unsplittable file) is spread round-robin
-    first, so per-row cleaning is not confined to one task; a large input
-    already has enough splits and is read as is."""
-    df = spark.read.parquet(table_path(base_dir, name))
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
-    return df
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 class Tables:

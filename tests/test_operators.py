@@ -44,11 +44,11 @@ def test_median_fence_differs_from_quartile_fence(spark):
 def test_quantiles_match_numpy_on_large_and_small_groups(spark):
     rng = random.Random(7)
     rows = [("big", float(rng.randint(0, 5000))) for _ in range(6000)]
+    rows += [("equal", 7.0)] * 3000 + [("equal", 1.0), ("equal", 9.5)]
     rows += [("small", float(v)) for v in (5, 1, 3)] + [("one", 2.5), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in quantiles(df, ["g"], "v", {"a": 0.25, "b": 0.5, "c": 0.9},
-                                    accuracy=1000, whole_group=100).collect()}
-    for g in ("big", "small", "one"):
+    got = {r.g: r for r in quantiles(df, ["g"], "v", {"a": 0.25, "b": 0.5, "c": 0.9}).collect()}
+    for g in ("big", "equal", "small", "one"):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         for name, p in (("a", 0.25), ("b", 0.5), ("c", 0.9)):
             assert getattr(got[g], name) == pytest.approx(np.quantile(vals, p), abs=1e-9)
