@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import anomalies, cleaning, facts, labs as lab_ops, marts, notes as note_ops, patients
+from carelake.operators import anomalies, cleaning, cohorts, facts, labs as lab_ops, marts, notes as note_ops, patients
 from carelake.operators import profiles, quality, unified
 from carelake.sources import landing as land
 from carelake.sources.tables import Tables
@@ -99,6 +99,10 @@ def approx_lab_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return lab_ops.approx_lab_quantiles(_t(spark, base_dir).lab_results)
 
 
+def lab_trend_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.lab_trend_by_site(_t(spark, base_dir).lab_results)
+
+
 def lab_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     return lab_ops.lab_histograms(_t(spark, base_dir).lab_results)
 
@@ -154,6 +158,21 @@ def high_risk_patients(spark: SparkSession, base_dir: str) -> DataFrame:
                                       unified.risk_records(_people(t), t.lab_results, t.variants, snapshot), snapshot)
 
 
+def patient_fact_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return cohorts.patient_fact_coverage(_people(t), {"lab": t.lab_results, "diagnosis": t.diagnoses,
+                                                      "medication": t.medications, "variant": t.variants})
+
+
+def variant_gene_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the members of each gene's cohort under the shared work folder, and counts them."""
+    from carelake.session import new_work_dir
+    t = _t(spark, base_dir)
+    path = new_work_dir(spark, "variant-gene-cohorts")
+    cohorts.gene_cohort_members(_people(t), t.lab_results, t.variants, _snapshot(t)).write.parquet(path)
+    return cohorts.variant_gene_cohorts(spark.read.parquet(path))
+
+
 # Marts and charts --------------------------------------------------------------
 
 def patient_summary(spark: SparkSession, base_dir: str) -> DataFrame:
