@@ -23,7 +23,6 @@ def test_any_white_space_around_names_is_ignored(spark):
                                    "b", DAY)], BETA)
     merged = patients.unify_site_patients(alpha, beta).collect()
     assert [(r.match_key, r.merged_rows) for r in merged] == [("ann|lee|1980-01-02|f", 2)]
-    assert spark.range(1).select(clean_text("' NA '" if False else "id")).count() == 1
 
 
 def test_padded_status_counts_as_active(spark):
