@@ -1,8 +1,8 @@
 """The staged flow: landing, cleaning, unification, marts, anomalies,
 quality report and chart data, each writing its zone of the lake.
 
-Stages run in order and can be started or stopped at a named stage.  Every
-table is written with dynamic partition overwrite, so re-running a stage
+Stages run in order and can be started or stopped at a named stage; those after
+unification read the merged patients that it wrote.  Every table is written with dynamic partition overwrite, so re-running a stage
 replaces only the snapshots it processed.
 """
 
@@ -32,15 +32,31 @@ def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("ingest_da
 
 def write_snapshot_table(df: DataFrame, root: str, name: str, snapshot: str) -> str:
     """A consumption table under its snapshot; written with its schema even when empty."""
-    return _write(df.withColumn("ingest_date", F.lit(snapshot)), os.path.join(root, "consumption", name))
+    df.drop("ingest_date").write.mode("overwrite").parquet(os.path.join(root, "consumption", name, f"ingest_date={snapshot}"))
+    return os.path.join(root, "consumption", name)
 
 
-def write_report(df: DataFrame, path: str, dataset: str, generated, source_file: str | None) -> str:
-    """A profile as JSON lines, each with the report metadata."""
-    meta = F.struct(F.lit(dataset).alias("dataset"), F.lit(None).cast("long").alias("row_count"),
+def write_whole_snapshots(df: DataFrame, path: str, snapshots: list[str], partition_by: str) -> str:
+    """Replaces each snapshot as a whole, so that a value of ``partition_by`` that is gone leaves no rows behind."""
+    for snapshot in snapshots:
+        (df.where(F.col("ingest_date") == snapshot).drop("ingest_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(f"{path}/ingest_date={snapshot}"))
+    return path
+
+
+def read_zone_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table of the lake; its snapshot is text again, as in the landed tables."""
+    return spark.read.parquet(path).withColumn("ingest_date", F.col("ingest_date").cast("string"))
+
+
+def write_report(df: DataFrame, path: str, dataset: str, source: DataFrame) -> str:
+    """A profile as JSON lines, each with the size, newest arrival and newest file of its source."""
+    rows, generated, source_file = source.agg(F.count("*"), F.max("_ingestion_time"),
+                                              F.max_by("_source_file", F.struct("_ingestion_time", "_source_file"))).first()
+    meta = F.struct(F.lit(dataset).alias("dataset"), F.lit(rows).cast("long").alias("row_count"),
                     F.lit(str(generated) if generated else "unknown").alias("generated"),
                     F.lit(source_file).alias("source_file"))
-    df.withColumn("_metadata", meta).coalesce(1).write.mode("overwrite").json(path)
+    df.withColumn("_metadata", meta).repartition(1).write.mode("overwrite").json(path)
     return path
 
 
@@ -75,8 +91,13 @@ def run_all_stages(spark: SparkSession, base_dir: str, lake_root: str, start: st
         refined = os.path.join(lake_root, "refined")
         for name, spec in quality.CLEAN_SPECS.items():
             df = cleaning.clean(getattr(t, name), spec)
-            parts = ("test_key", "ingest_date") if spec is cleaning.LABS else ("ingest_date",)
-            out("cleaning", spec.dataset, df, _write(df, os.path.join(refined, spec.dataset), parts))
+            path = os.path.join(refined, spec.dataset)
+            if spec is cleaning.LABS:
+                days = [r[0] for r in t.lab_results.select("ingest_date").distinct().collect()]
+                write_whole_snapshots(df, path, days, "test_key")
+            else:
+                _write(df, path)
+            out("cleaning", spec.dataset, df, path)
         site = patients.clean_site_patients(t.alpha_patients, t.beta_patients)
         out("cleaning", "patients", site, _write(site, os.path.join(refined, "patients")))
         metrics = quality.cleaning_metrics({n: getattr(t, n) for n in quality.DATE_COLUMNS}, people)
@@ -90,6 +111,9 @@ def run_all_stages(spark: SparkSession, base_dir: str, lake_root: str, start: st
         out("unification", "patients_unified", people, _write(people, os.path.join(cons, "patients_unified")))
         out("unification", "patients_unified_analytics", uni,
             _write(uni, os.path.join(cons, "patients_unified_analytics")))
+    if last > STAGES.index("unification"):
+        people, uni = (read_zone_table(spark, os.path.join(lake_root, "consumption", name))
+                       for name in ("patients_unified", "patients_unified_analytics"))
     if "marts" in todo:
         snap = snap_people
         cohort = unified.high_risk_patients(unified.high_risk_patient_ids(t.lab_results, t.variants), uni, snap)
@@ -110,14 +134,13 @@ def run_all_stages(spark: SparkSession, base_dir: str, lake_root: str, start: st
                               ("labs", profiles.profile_labs(t.lab_results), t.lab_results),
                               ("medications", profiles.profile_medications(t.medications), t.medications),
                               ("unified", profiles.profile_unified(uni, snapshot=snap), t.alpha_patients)]:
-            stamp = src.agg(F.max("_ingestion_time")).first()[0]
-            out("marts", f"profile_{name}", df, write_report(df, os.path.join(reports, name), name, stamp, None))
+            out("marts", f"profile_{name}", df, write_report(df, os.path.join(reports, name), name, src))
     if "anomalies" in todo:
         table = anomalies.detect_anomalies(people, t.lab_results, facts, snapshot=snap_people)
         out("anomalies", "anomaly_detection", table,
             write_snapshot_table(table, lake_root, "anomaly_detection", snap_people))
     if "quality" in todo:
-        rep = quality_report(spark, base_dir)
+        rep = quality_report(spark, base_dir, people)
         out("quality", "quality_report", rep, _write(rep, os.path.join(lake_root, "logs", "quality"), ("section",)))
     if "charts" in todo:
         charts = os.path.join(lake_root, "charts")
@@ -144,12 +167,14 @@ def run_all_stages(spark: SparkSession, base_dir: str, lake_root: str, start: st
     return spark.createDataFrame(pdf, "stage string, table_name string, path string, rows long")
 
 
-def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, base_dir: str, people: DataFrame | None = None) -> DataFrame:
     """The data-quality report as long rows (section, dataset, source_file,
-    ingest_date, metric, column_name, value, generated)."""
+    ingest_date, metric, column_name, value, generated).
+
+    ``people``: the merged patients, if they are at hand already."""
     t = Tables(spark, base_dir)
     tables = {n: getattr(t, n) for n in quality.DATE_COLUMNS}
-    people = patients.unify_site_patients(t.alpha_patients, t.beta_patients)
+    people = people if people is not None else patients.unify_site_patients(t.alpha_patients, t.beta_patients)
     facts = {"labs": t.lab_results, "diagnoses": t.diagnoses, "medications": t.medications,
              "variants": t.variants}
     files = t.landing_files

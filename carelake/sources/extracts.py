@@ -1,6 +1,5 @@
-"""Per-file decoding helpers used inside Arrow batches on executors.
-
-Each function handles one file's bytes; Spark spreads the files over tasks.
+"""Decoding of incoming files: CSV as column expressions, and helpers that take one
+file's bytes inside Arrow batches, with the files spread over tasks.
 """
 
 from __future__ import annotations
@@ -13,11 +12,38 @@ import sys
 import zipfile
 import xml.etree.ElementTree as ET
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Texts a CSV cell may hold to mean "missing" (the usual spreadsheet and
 # dataframe markers), compared exactly.
 CSV_NA = frozenset(["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"])
 
+# A quoted field may hold commas, line breaks and doubled quotes; without a closing quote it runs to the end.
+QUOTED = r'"((?:[^"]++|"")*+)(?:"([^,\r\n]*+))?+'
+CSV_FIELD = rf"(?:{QUOTED}|[^,\r\n]*+)"
+CSV_LINE = f"{CSV_FIELD}(?:,{CSV_FIELD})*+"
+
+
+def text(content: str) -> Column:
+    """A binary column as text: UTF-8 when valid, else Latin-1."""
+    raw = F.col(content).cast("string")
+    return F.when(F.is_valid_utf8(raw), raw).otherwise(F.decode(F.col(content), "ISO-8859-1"))
+
+
+def csv_lines(text: Column) -> Column:
+    """The records of a CSV text, header first, without blank lines."""
+    return F.filter(F.regexp_extract_all(text, F.lit(CSV_LINE), F.lit(0)), lambda line: line != "")
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV record, without their quotes."""
+    def plain(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, QUOTED, 2))).otherwise(field)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CSV_FIELD})"), F.lit(1)), plain)
+
 
 def decode(data: bytes) -> tuple[str, str]:
     """Text and encoding name: UTF-8 when valid, else Latin-1."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carelake.functions.codes import EXTENSIONS, PATIENT_ID_ALIASES, extension, file_name, route_dataset
 from carelake.session import ship_code, work_root
 from carelake.sources import extracts as X
-from carelake.sources.tables import LINEAGE
+from carelake.sources.tables import LINEAGE, read_written
 
 RECORD_SCHEMA = "path string, record long, fields map<string,string>, columns array<string>, error string"
 
@@ -59,17 +59,17 @@ def _each_file(rows_of, columns: list[str]):
     return run
 
 
-def _csv_cells(path: str, data: bytes):
-    for rec, (header, row) in enumerate(X.csv_records(X.decode(data)[0]), start=1):
-        for pos, name in enumerate(header, start=1):
-            v = row[pos - 1] if pos - 1 < len(row) else None
-            yield path, rec, pos, name, None if v is None or v in X.CSV_NA else v
-
-
 def parse_csv_extracts(landing: DataFrame) -> DataFrame:
-    files = _spread(landing.where(extension(file_name("path")) == ".csv").select("path", "content"))
-    return files.mapInPandas(_each_file(_csv_cells, ["path", "record", "column_position", "column_name", "value"]), "path string, record long, column_position int, column_name string, "
-                                         "value string")
+    """One row per data record and header column of every CSV file; missing-value texts are null."""
+    files = landing.where(extension(file_name("path")) == ".csv").select("path", X.csv_lines(X.text("content")).alias("lines"))
+    # Outer generators: for plain ones the optimizer would evaluate the parsed texts once more in a filter.
+    records = files.select("path", X.csv_fields(F.get("lines", F.lit(0))).alias("header"),
+                           F.posexplode_outer("lines").alias("record", "line")).where("record > 0")
+    cells = records.select("path", F.col("record").cast("long").alias("record"), X.csv_fields(F.col("line")).alias("fields"),
+                           F.posexplode_outer("header").alias("place", "column_name"))
+    value = F.get("fields", F.col("place"))
+    return cells.select("path", "record", (F.col("place") + 1).alias("column_position"), "column_name",
+                        F.when(~value.isin(*sorted(X.CSV_NA)), value).alias("value"))
 
 
 def _json_fields(path: str, data: bytes):
@@ -199,11 +199,8 @@ def parsed_records(files: DataFrame) -> DataFrame:
 
 def landed_names(spark: SparkSession, raw_root: str, run_date) -> DataFrame:
     """File names already landed for ``run_date`` in the raw zone."""
-    try:
-        raw = spark.read.option("mergeSchema", "true").parquet(raw_root)
-    except Exception:
-        return spark.createDataFrame([], "file_name string")
-    if "_source_file" not in raw.columns:
+    raw = read_written(spark, raw_root)
+    if raw is None or "_source_file" not in raw.columns:
         return spark.createDataFrame([], "file_name string")
     return (raw.where(F.col("ingest_date") == F.lit(str(run_date)))
             .select(F.col("_source_file").alias("file_name")).distinct())

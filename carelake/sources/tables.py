@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 PATIENT_TABLES = ("alpha_patients", "beta_patients")
@@ -25,6 +26,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table that a job adds to, or None before its first rows; other read errors are raised."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class Tables:
     """Lazy access to the tables under one folder, each read once per instance."""
 

@@ -25,11 +25,3 @@ def run_available(stream: DataFrame, state_dir: str, batch_fn, output_mode: str
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from carelake.operators.cleaning import PATIENTS, typed
 from carelake.operators.patients import CURRENT_COLUMNS, current_rank, flatten_beta, FLAT_COLUMNS
 from carelake.session import work_root
-from carelake.streaming.common import file_stream, run_available, table_exists
-
-BUCKETS = 64
+from carelake.streaming.common import file_stream, run_available
 
 
 def _site(df: DataFrame, site: str, nested: bool) -> DataFrame:
@@ -26,10 +24,9 @@ def stream_patient_upsert(spark: SparkSession, alpha_dir: str, beta_dir: str, st
     """Merge each batch into the current table: matched ids updated when the
     new row wins, new ids inserted, none deleted.
 
-    The table is partitioned into hash buckets of the patient id; a batch
-    reads and rewrites only the buckets it touches (dynamic partition
-    overwrite).  The winner is a minimum over an ordering struct, so the
-    result does not depend on batch boundaries or interleaving.
+    A batch only adds its best row per patient, and reading the table takes the
+    best of these. Nothing is overwritten, so a stop at any point loses no patient,
+    and neither a replayed batch nor the batches' order changes the result.
     """
     table = os.path.join(state_dir, "current")
     work_root(spark)
@@ -38,23 +35,13 @@ def stream_patient_upsert(spark: SparkSession, alpha_dir: str, beta_dir: str, st
     rows = typed(a.unionByName(b), PATIENTS, keep=("_ingestion_time",)).where(F.col("patient_id").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = (batch.withColumn("_rank", current_rank(batch))
-                 .withColumn("bucket", F.pmod(F.xxhash64("patient_id"), F.lit(BUCKETS)))
-                 .select("patient_id", "bucket", "_rank"))
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if table_exists(spark, table):
-            old = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select("patient_id", "bucket", "_rank")
-            fresh = fresh.unionByName(old)
-        merged = fresh.groupBy("bucket", "patient_id").agg(F.min("_rank").alias("_rank")).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+        best = batch.withColumn("_rank", current_rank(batch)).groupBy("patient_id").agg(F.min("_rank").alias("_rank"))
+        best.write.mode("append").parquet(table)
 
     run_available(rows, state_dir, merge)
     return current_table(spark, table)
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
-    t = spark.read.parquet(table)
+    t = spark.read.parquet(table).groupBy("patient_id").agg(F.min("_rank").alias("_rank"))
     return t.select(*[F.col(f"_rank.row.{c}").alias(c) for c in CURRENT_COLUMNS])

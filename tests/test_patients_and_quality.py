@@ -1,11 +1,14 @@
 """Merging, anomaly rules, quality counts and landing on hand-made rows, with answers worked out by hand."""
 
+import csv
 import datetime as dt
+import io
 
 import pytest
 
 from carelake.functions.text import plain_number
 from carelake.operators import anomalies, cleaning, cohorts, facts, marts, patients, quality
+from carelake.plans import stages
 from carelake.sources import landing
 from tests.test_operators import ALPHA, BETA, T0, _files, lab_rows
 
@@ -87,6 +90,26 @@ def test_columns_that_share_a_name_are_all_landed(spark, tmp_path):
     assert (row.patient_id, row.patient_id_2, row.dataset_2, len(row.test_name)) == ("REF1", "P1", "d", 200_000)
 
 
+def test_csv_quotes_blank_lines_and_uneven_records(spark):
+    # Made up for the test, with stray quotes and a quoted field that never ends.
+    text = 'a,"b ""x""",c\r\n"1,2","line\nbreak",NA\n\n,"","q"t"\n5" tube,x,y,z\r1\né," NA ",\n' + "w" * 100_000 + ',"' + '""' * 20_000 + '"\n"open,\n""'
+    header, *records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    want = {(i, k + 1, name): None if k >= len(r) or r[k] in ("", "NA") else r[k]
+            for i, r in enumerate(records, 1) for k, name in enumerate(header)}
+    for encoding in ("utf-8", "latin-1"):
+        rows = landing.parse_csv_extracts(_files(spark, [("a.csv", text.encode(encoding)), ("b.csv", b""), ("c.csv", b"a,b\n")])).collect()
+        assert {(r.record, r.column_position, r.column_name): r.value for r in rows} == want and len(rows) == len(want)
+
+
+def test_a_new_run_replaces_whole_snapshots_and_empty_tables_keep_columns(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, DAY), ("b", 2, DAY), ("a", 3, "2026-04-27")], "test_key string, n int, ingest_date string")
+    path = stages.write_whole_snapshots(rows, str(tmp_path / "labs"), [DAY, "2026-04-27"], "test_key")
+    stages.write_whole_snapshots(rows.where("n = 1"), path, [DAY], "test_key")
+    assert {tuple(r) for r in stages.read_zone_table(spark, path).select("n", "ingest_date").collect()} == {(1, DAY), (3, "2026-04-27")}
+    empty = stages.write_snapshot_table(rows.limit(0), str(tmp_path), "cohort", DAY)
+    assert set(stages.read_zone_table(spark, empty).columns) == {"test_key", "n", "ingest_date"}
+
+
 def test_json_text_of_arrays_and_unusual_line_breaks(spark):
     text = '{"a": [1, 2.50, "x", {"b": null}], "c": "one\u0085two three"}\n{"a": []}'
     out = {(r.record, r.field): r.value for r in landing.parse_json_extracts(_files(spark, [("a.json", text.encode())])).collect()}
