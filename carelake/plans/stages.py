@@ -128,12 +128,16 @@ def run_all_stages(spark: SparkSession, base_dir: str, lake_root: str, start: st
         ]:
             out("marts", name, df, write_snapshot_table(df, lake_root, name, s))
         reports = os.path.join(lake_root, "reports")
+        both_sites = t.alpha_patients.select("_ingestion_time", "_source_file").unionByName(
+            t.beta_patients.select("_ingestion_time", "_source_file"))
+        site_people = cleaning.typed(patients.site_rows(t.alpha_patients, t.beta_patients), cleaning.PATIENTS)
         for name, df, src in [("notes", profiles.profile_notes(t.clinical_notes), t.clinical_notes),
                               ("diagnoses", profiles.profile_diagnoses(t.diagnoses), t.diagnoses),
                               ("variants", profiles.profile_variants(t.variants), t.variants),
                               ("labs", profiles.profile_labs(t.lab_results), t.lab_results),
                               ("medications", profiles.profile_medications(t.medications), t.medications),
-                              ("unified", profiles.profile_unified(uni, snapshot=snap), t.alpha_patients)]:
+                              ("patients", profiles.profile_patients(site_people.dropDuplicates()), both_sites),
+                              ("unified", profiles.profile_unified(uni, snapshot=snap), both_sites)]:
             out("marts", f"profile_{name}", df, write_report(df, os.path.join(reports, name), name, src))
     if "anomalies" in todo:
         table = anomalies.detect_anomalies(people, t.lab_results, facts, snapshot=snap_people)
