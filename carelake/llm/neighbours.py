@@ -119,13 +119,13 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, visi
     schema = "query_id long, vec_id long, score double"
     if forest is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    shared = spark.sparkContext.broadcast(forest)
+    shared = spark.sparkContext.broadcast((forest.directions, forest.middles, forest.depth))
     leaves = len(forest.middles) << forest.depth
     visits = max(4 * len(forest.middles), round(visited_share * leaves))
 
     def cells(searching: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            forest = shared.value
+            forest = Forest(*shared.value)
             for batch in batches:
                 for low in range(0, batch.num_rows, 512):
                     part = batch.slice(low, 512)
