@@ -146,6 +146,33 @@ def cross_site_merge_pairs(alpha: DataFrame, beta: DataFrame) -> DataFrame:
         (F.col("_best.row.source_site") != F.col("source_site")).alias("cross_site"))
 
 
+def _one_letter_less(name: str) -> Column:
+    """The name itself, and the name without each of its characters: names one edit apart share one of these."""
+    n = F.col(name)
+    shorter = F.transform(F.sequence(F.lit(1), F.length(n)), lambda i: F.concat(F.substr(n, F.lit(1), i - 1), F.substr(n, i + 1)))
+    return F.array_distinct(F.concat(F.array(n), shorter))
+
+
+def possible_duplicate_patients(people: DataFrame, snapshot: str) -> DataFrame:
+    """Pairs of merged patients with equal birth dates whose first and last names are at most one edit apart.
+
+    Candidates meet on shortened names rather than on the birth date alone, which many patients may share.
+    """
+    named = (people.where(F.col("ingest_date") == F.lit(snapshot)).dropna(subset=["first_name", "last_name", "date_of_birth"])
+             .select("match_key", "patient_id", "date_of_birth", F.lower("first_name").alias("first"), F.lower("last_name").alias("last")))
+    entries = (named.withColumn("part", F.explode(_one_letter_less("first"))).withColumn("rest", F.explode(_one_letter_less("last")))
+               .withColumn("meets", F.xxhash64("date_of_birth", "part", "rest")).drop("part", "rest"))
+    a, b = entries.alias("a"), entries.alias("b")
+    edits = {c: F.levenshtein(F.col(f"a.{c}"), F.col(f"b.{c}"), 1) for c in ("first", "last")}
+    sex = [F.substring_index(f"{side}.match_key", "|", -1) for side in "ab"]
+    pairs = a.join(b, (F.col("a.meets") == F.col("b.meets")) & (F.col("a.match_key") < F.col("b.match_key"))
+                   & (F.col("a.date_of_birth") == F.col("b.date_of_birth")))
+    return (pairs.select(F.col("a.match_key").alias("match_key_a"), F.col("b.match_key").alias("match_key_b"),
+                         F.col("a.patient_id").alias("patient_id_a"), F.col("b.patient_id").alias("patient_id_b"), "a.date_of_birth",
+                         edits["first"].alias("first_name_edits"), edits["last"].alias("last_name_edits"), (sex[0] == sex[1]).alias("same_sex"))
+            .where("first_name_edits >= 0 and last_name_edits >= 0").distinct())
+
+
 CURRENT_COLUMNS = ("patient_id", "source_site", "ingest_date", "first_name", "last_name", "date_of_birth",
                    "sex", "blood_group", "site")
 

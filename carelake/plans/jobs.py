@@ -3,10 +3,13 @@ lazy DataFrame.  These are the entry points a scheduler or notebook calls."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import anomalies, cleaning, cohorts, facts, labs as lab_ops, marts, notes as note_ops, patients
+from carelake.operators import anomalies, cleaning, cohorts, facts, histories, labs as lab_ops, marts
+from carelake.operators import notes as note_ops, patients
 from carelake.operators import profiles, quality, unified
 from carelake.sources import landing as land
 from carelake.sources.tables import Tables
@@ -173,6 +176,35 @@ def variant_gene_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.variant_gene_cohorts(spark.read.parquet(path))
 
 
+# Histories -------------------------------------------------------------------
+
+def medication_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return histories.medication_episodes(_t(spark, base_dir).medications)
+
+
+def lab_change_by_drug(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return histories.lab_change_by_drug(histories.medication_episodes(t.medications), t.lab_results)
+
+
+def patient_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return histories.patient_timeline(patients.patient_match_keys(t.alpha_patients, t.beta_patients),
+                                      _facts(t) | {"notes": t.clinical_notes}, _snapshot(t))
+
+
+def snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of all landed tables between snapshots; site B's patients are compared in flat columns."""
+    t = _t(spark, base_dir)
+    tables = _tables(t) | {"beta_patients": patients.flatten_beta(t.beta_patients)}
+    return reduce(DataFrame.unionByName, [histories.snapshot_changes(df, name) for name, df in tables.items()])
+
+
+def possible_duplicate_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return patients.possible_duplicate_patients(_people(t), _snapshot(t))
+
+
 # Marts and charts --------------------------------------------------------------
 
 def patient_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -399,6 +431,15 @@ def run_all_stages(spark: SparkSession, base_dir: str) -> DataFrame:
     return stages.run_all_stages(spark, base_dir, new_work_dir(spark, "lake"))
 
 
+def publish_clinical_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes the cleaned fact tables into a fresh lake, and tells what each snapshot holds."""
+    from carelake.plans import stages
+    from carelake.session import new_work_dir
+    t = _t(spark, base_dir)
+    facts_by_name = {n: df for n, df in _tables(t).items() if not n.endswith("_patients")}
+    return stages.published_snapshots(spark, stages.publish_facts(facts_by_name, new_work_dir(spark, "lake")))
+
+
 def zone_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Builds the zones from landing through unification, then lists their files."""
     from carelake.plans import stages

@@ -9,13 +9,16 @@ replaces only the snapshots it processed.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.codes import note_category_rule
 from carelake.operators import anomalies, cleaning, marts, patients, profiles, quality, unified
 from carelake.operators import labs as lab_ops
+from carelake.operators.histories import EVENT_TIMES
 from carelake.session import ship_code
 from carelake.sources import extracts as X
 from carelake.sources import landing as land
@@ -60,6 +63,30 @@ def write_report(df: DataFrame, path: str, dataset: str, source: DataFrame) -> s
     return path
 
 
+def publish_facts(tables: dict[str, DataFrame], lake_root: str) -> dict[str, str]:
+    """Writes each cleaned fact table to the consumption zone and returns the paths by dataset.
+
+    ``tables``: landed tables by name. Snapshots that the tables hold are replaced, others stay.
+    """
+    paths = {}
+    for name, df in tables.items():
+        spec = quality.CLEAN_SPECS[name]
+        rows = cleaning.clean(df, spec)
+        if spec is cleaning.NOTES:
+            rows = rows.withColumn("standard_category", note_category_rule("note_category"))
+        paths[spec.dataset] = _write(rows, os.path.join(lake_root, "consumption", f"{spec.dataset}_transformed"))
+    return paths
+
+
+def published_snapshots(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Rows, patients and first and last event of each snapshot of the published fact tables."""
+    parts = [read_zone_table(spark, path).groupBy(F.lit(dataset).alias("dataset"), "ingest_date").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("patient_id").alias("patients"),
+        F.min(EVENT_TIMES[dataset]).alias("first_event"), F.max(EVENT_TIMES[dataset]).alias("last_event"))
+        for dataset, path in paths.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_all_stages(spark: SparkSession, base_dir: str, lake_root: str, start: str | None = None,
                    stop: str | None = None, run_date=None) -> DataFrame:
     """Run the stages from ``start`` to ``stop`` (inclusive) and return one row
