@@ -98,6 +98,19 @@ ROUTES = (
 )
 # Column names that identify the patient, earliest first.
 PATIENT_ID_ALIASES = ("patient_ref", "patientid", "patient_id", "patient")
+# Names under which sites deliver the other patient columns, earliest first.
+PATIENT_COLUMN_ALIASES = {
+    "first_name": ("first_name", "firstname", "given_name", "name.given"),
+    "last_name": ("last_name", "lastname", "surname", "family_name", "name.family"),
+    "date_of_birth": ("date_of_birth", "birthdate", "dob"),
+    "sex": ("sex", "gender"),
+    "blood_group": ("blood_group", "bloodtype"),
+    "admission_dt": ("admission_dt", "encounter.admissiondate"),
+    "discharge_dt": ("discharge_dt", "encounter.dischargedate"),
+    "site": ("site", "encounter.facility"),
+    "contact_phone": ("contact_phone", "contact.phone"),
+    "contact_email": ("contact_email", "contact.email"),
+}
 
 
 def route_dataset(file_name: str | Column, routes=ROUTES) -> Column:

@@ -422,6 +422,25 @@ def land_incoming_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return land.land_incoming_files(files, _run_date(files), new_work_dir(spark, "raw"))
 
 
+def _refine_landed(spark: SparkSession, base_dir: str, datasets: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Lands all incoming files in a fresh lake and refines the given datasets there."""
+    from carelake.plans import refining
+    from carelake.session import new_work_dir
+    files, root = _t(spark, base_dir).landing_files, new_work_dir(spark, "lake")
+    land.land_incoming_files(files, _run_date(files), f"{root}/raw")
+    refining.refining_report(spark, files, root, datasets).write.mode("overwrite").json(f"{root}/logs/refining")
+    return refining.refine_raw_zone(spark, root, datasets)
+
+
+def refine_landed_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _refine_landed(spark, base_dir, ("patients",))["patients"].drop("source_site", "ingest_date")
+
+
+def refine_landed_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from carelake.plans import refining
+    return refining.typed_facts(_refine_landed(spark, base_dir, tuple(refining.FACT_ITEMS)))
+
+
 # The staged flow -----------------------------------------------------------------
 
 def run_all_stages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,11 +39,12 @@ def write_snapshot_table(df: DataFrame, root: str, name: str, snapshot: str) ->
     return os.path.join(root, "consumption", name)
 
 
-def write_whole_snapshots(df: DataFrame, path: str, snapshots: list[str], partition_by: str) -> str:
+def write_whole_snapshots(df: DataFrame, path: str, snapshots: list[str], partition_by: str | None = None) -> str:
     """Replaces each snapshot as a whole, so that a value of ``partition_by`` that is gone leaves no rows behind."""
     for snapshot in snapshots:
         (df.where(F.col("ingest_date") == snapshot).drop("ingest_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(f"{path}/ingest_date={snapshot}"))
+         .option("partitionOverwriteMode", "static").partitionBy(*([partition_by] if partition_by else []))
+         .parquet(f"{path}/ingest_date={snapshot}"))
     return path
 
 

@@ -148,7 +148,7 @@ def landed_columns(names: list[str]) -> list[str]:
     norm = [X.normalize_name(n) for n in names]
     pid = _patient_alias(norm)
     out: list[str] = [""] * len(norm)
-    taken = set(LINEAGE) | {"dataset"}
+    taken = {*LINEAGE, "_source_path", "dataset"}
     for i in sorted(range(len(norm)), key=lambda i: i != pid):
         name, n = "patient_id" if i == pid else norm[i], 2
         while name in taken:
@@ -229,9 +229,10 @@ def land_incoming_files(landing: DataFrame, run_date, raw_root: str | None = Non
                         ingestion_time: dt.datetime | None = None) -> DataFrame:
     """Route, parse and land every supported file for ``run_date``.
 
-    With ``raw_root`` the landed records are appended to the raw zone, one
-    write per dataset partitioned by ``ingest_date``, and files whose name
-    already landed for ``run_date`` are skipped.  Returns the per-file report.
+    With ``raw_root`` the landed records go to the raw zone, and files whose name
+    already landed for ``run_date`` are skipped.  Each file has a folder of its own
+    there, which appears as a whole or not at all, so that a run can stop at any time
+    and be started again.  Returns the per-file report.
     """
     spark = landing.sparkSession
     already = landed_names(spark, raw_root, run_date) if raw_root else None
@@ -260,11 +261,13 @@ def write_landed(spark, report, recs, landing, raw_root, run_date, stamp) -> Non
     for dataset, cols in sorted(by_dataset.items()):
         part = rows.where(F.col("dataset") == dataset)
         out = part.select(*[F.col("fields")[c].alias(c) for c in sorted(cols)],
-                          F.col("file_name").alias("_source_file"),
+                          F.col("file_name").alias("_source_file"), F.col("path").alias("_source_path"),
                           F.lit(stamp).cast("timestamp").alias("_ingestion_time"),
                           F.lit(dataset).alias("_dataset"), "_batch_id",
                           F.lit(str(run_date)).alias("ingest_date"))
-        out.write.mode("append").partitionBy("ingest_date").parquet(os.path.join(raw_root, f"dataset={dataset}"))
+        # Overwriting by partition replaces the folders of these files only, each by one rename.
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date", "_source_file")
+         .parquet(os.path.join(raw_root, f"dataset={dataset}")))
 
 
 def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:
