@@ -254,6 +254,14 @@ def _facts(t: Tables) -> dict[str, DataFrame]:
             "variants": t.variants}
 
 
+def _stored_people(t: Tables) -> DataFrame:
+    """Ids and birth dates of the newest merged patients, written once for the rules that share them."""
+    from carelake.session import new_work_dir
+    path = new_work_dir(t.spark, "people")
+    _people(t).where(F.col("ingest_date") == _snapshot(t)).select("patient_id", "date_of_birth", "ingest_date").write.parquet(path)
+    return t.spark.read.parquet(path)
+
+
 def anomaly_impossible_age(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return anomalies.impossible_age(_people(t), snapshot=_snapshot(t))
@@ -274,12 +282,12 @@ def anomaly_duplicate_visit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def anomaly_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return anomalies.orphans(_people(t), _facts(t), snapshot=_snapshot(t))
+    return anomalies.orphans(_stored_people(t), _facts(t), snapshot=_snapshot(t))
 
 
 def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return anomalies.detect_anomalies(_people(t), t.lab_results, _facts(t), snapshot=_snapshot(t))
+    return anomalies.detect_anomalies(_stored_people(t), t.lab_results, _facts(t), snapshot=_snapshot(t))
 
 
 # Profiles ----------------------------------------------------------------------
