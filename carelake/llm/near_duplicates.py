@@ -115,7 +115,8 @@ def confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, fold_case:
                 for other, data, offsets in text_blocks(part, "text_b"):
                     right = shingles.keys(data, offsets) + (np.uint64(low) << HASH_BITS)
                     to = low + other.num_rows
-                    mine = left[slice(*np.searchsorted(left, np.array([low, to], np.uint64) << HASH_BITS))]
+                    # By document number: the number after a full block's last doesn't fit above the hash.
+                    mine = left[slice(*np.searchsorted(left >> HASH_BITS, np.array([low, to], np.uint64)))]
                     both = np.sort(np.r_[mine, right])
                     same = both[1:][both[1:] == both[:-1]]
                     common += np.bincount((same >> HASH_BITS).astype(np.int64), minlength=part.num_rows)

@@ -83,6 +83,12 @@ def test_near_duplicate_groups_match_brute_force(documents, prose, odd_rows, siz
     assert Counter(kept) == Counter(r[0] for r in rows if r[0] is None or want[r[0]] == r[0])
 
 
+def test_thousands_of_short_pairs_in_a_partition_are_confirmed(spark):
+    docs = spark.range(80_000).selectExpr("id AS doc_id", "concat('one two ', id div 2) AS text")
+    pairs = spark.range(40_000).selectExpr("2 * id AS a", "2 * id + 1 AS b")
+    assert near_duplicates.confirmed(docs, pairs, 2, True, 80).count() == 40_000
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert near_duplicates.near_duplicates(documents([])).count() == 0
 
