@@ -4,9 +4,12 @@ Each document's set of word shingles is hashed once. The hash range is cut into
 bins, the smallest hash of each bin is the signature, and an empty bin copies the
 first filled bin of its own fixed random order of bins (optimal densification).
 Groups of signature values make buckets. In a bucket every document is paired only
-with the one that shares most buckets with others (a star), so pairs grow with the
-rows, not their square. Pairs are confirmed on the full sets. Buckets whose documents
-are still apart get another star, until a round links nothing more.
+with the one that shares most buckets with others (a star), which links most groups
+with few pairs. Then every two documents of a bucket that are still apart are paired,
+unless their sizes or parities show that they differ too much. The parities tell for
+each of 512 classes of shingles whether the document has an odd number of them; where two
+documents differ in a class, they differ in a shingle at least, so no pair is lost.
+Pairs are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from carelake.llm.words import LOWER, PLAIN, Rolling, Splitter, mix, text_blocks
 from carelake.session import new_work_dir, ship_code
 
 HASH_BITS = np.uint64(52)
+PARITIES = 512
+#: Each turn of comparisons has so many times the hubs of all turns before.
+HUB_GROWTH = 4
 
 
 class Shingles:
@@ -60,7 +66,7 @@ def densified(values: np.ndarray, orders: np.ndarray, ranks: np.ndarray) -> np.n
 
 
 def sketches(docs: DataFrame, shingle_words: int, fold_case: bool, bands: int, rows: int) -> DataFrame:
-    """Per document: set size, two hashes of the whole set, and one bucket per band (none if empty)."""
+    """Per document: set size, two hashes of the whole set, parities, and one bucket per band (none if empty)."""
     bins = bands * rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,6 +85,10 @@ def sketches(docs: DataFrame, shingle_words: int, fold_case: bool, bands: int, r
                 for salt in (0x632BE59BD9B4E019, 0x9FB21C651E98DF25):
                     total = np.r_[np.uint64(0), np.cumsum(mix(hashes + np.uint64(salt)), dtype=np.uint64)]
                     whole.append((total[ends] - total[ends - n]).view(np.int64))
+                odd = np.bincount(doc * PARITIES + (hashes & np.uint64(PARITIES - 1)).astype(np.int64),
+                                  minlength=part.num_rows * PARITIES) & 1
+                odd = np.packbits(odd.astype(bool)).view(np.int64)
+                odd = pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * (PARITIES // 64), odd)
                 place = doc * bins + ((hashes * np.uint64(bins)) >> HASH_BITS).astype(np.int64)
                 first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]]) if len(place) else place
                 values = np.zeros(part.num_rows * bins, np.uint64)
@@ -90,11 +100,11 @@ def sketches(docs: DataFrame, shingle_words: int, fold_case: bool, bands: int, r
                 buckets = pa.ListArray.from_arrays(np.r_[0, np.cumsum(n > 0) * bands].astype(np.int32),
                                                    band.reshape(-1))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).cast(pa.int64()), pa.array(n), *map(pa.array, whole), buckets],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "buckets"])
+                    [part.column(0).cast(pa.int64()), pa.array(n), *map(pa.array, whole), odd, buckets],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "odd", "buckets"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>")
+        run, "doc_id long, n_shingles long, set_a long, set_b long, odd array<long>, buckets array<long>")
 
 
 def alike(a: str, b: str, percent: int) -> F.Column:
@@ -102,6 +112,13 @@ def alike(a: str, b: str, percent: int) -> F.Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def may_match(a: str, b: str, percent: int) -> F.Column:
+    """Sets with such sizes and parities can reach the similarity: they differ in as many shingles as parities, or more."""
+    differ = sum(F.bit_count(F.col(f"{a}odd")[i].bitwiseXOR(F.col(f"{b}odd")[i])) for i in range(PARITIES // 64))
+    sizes = F.col(f"{a}n_shingles") + F.col(f"{b}n_shingles")
+    return alike(f"{a}n_shingles", f"{b}n_shingles", percent) & (differ * (100 + percent) <= sizes * (100 - percent))
+
+
 def confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, fold_case: bool, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have at least the given similarity."""
 
@@ -159,30 +176,52 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     entries = kept(entries.drop("size").join(mates, "doc_id"), "ranked")
 
     links = groups = tested = None
-    round_no = 0
-    while True:
-        round_no += 1
-        placed = entries.withColumn("component", F.col("doc_id")) if groups is None else kept(
-            entries.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), f"placed-{round_no}")
-        open_buckets = (placed.groupBy("bucket")
-                        .agg(F.mode("component", deterministic=True).alias("largest"),
-                             F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("low != high").select("bucket", "largest"))
-        candidates = placed if round_no == 1 else placed.join(open_buckets, "bucket").where("component != largest")
-        hubs = candidates.groupBy("bucket").agg(
-            F.max_by(F.struct("doc_id", "n_shingles", "component"), F.struct("mates", -F.col("doc_id"))).alias("hub"))
-        pairs = (placed.join(hubs, "bucket")
-                 .where("component != hub.component")
-                 .where(alike("n_shingles", "hub.n_shingles", similarity_percent))
-                 .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
-                 .distinct())
-        pairs = kept(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), f"pairs-{round_no}")
+
+    def compare(pairs: DataFrame, name: str) -> None:
+        """Confirms pairs that no round before has compared, and joins the groups that they link."""
+        nonlocal links, groups, tested
+        pairs = pairs.select(F.least("doc_id", "hub_id").alias("a"), F.greatest("doc_id", "hub_id").alias("b")).distinct()
+        pairs = kept(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), f"pairs-{name}")
+        if pairs.isEmpty():
+            return
         tested = pairs if tested is None else tested.union(pairs)
-        found = kept(confirmed(docs, pairs, shingle_words, fold_case, similarity_percent), f"links-{round_no}")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        groups = smallest_reachable(links, "a", "b").withColumnRenamed("node", "doc_id")
+        found = kept(confirmed(docs, pairs, shingle_words, fold_case, similarity_percent), f"links-{name}")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = smallest_reachable(links, "a", "b").withColumnRenamed("node", "doc_id")
+
+    def placed(frame: DataFrame) -> DataFrame:
+        if groups is None:
+            return frame.withColumn("component", F.col("doc_id"))
+        return frame.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+    hubs = entries.groupBy("bucket").agg(
+        F.max_by(F.struct("doc_id", "n_shingles"), F.struct("mates", -F.col("doc_id"))).alias("hub"))
+    compare(entries.join(hubs, "bucket").where("doc_id != hub.doc_id")
+            .where(alike("n_shingles", "hub.n_shingles", similarity_percent))
+            .select("doc_id", F.col("hub.doc_id").alias("hub_id")), "first")
+
+    # Of two documents in different groups, one is outside the bucket's largest group. So each of
+    # those outside becomes a hub once, in a turn drawn by hash, and every turn has more hubs.
+    now = kept(placed(entries.drop("mates")), "placed")
+    largest = (now.groupBy("bucket")
+               .agg(F.mode("component", deterministic=True).alias("largest"), F.min("component").alias("low"),
+                    F.max("component").alias("high"))
+               .where("low != high").select("bucket", "largest"))
+    now = now.join(largest, "bucket").withColumn("outside", F.col("component") != F.col("largest"))
+    outside = now.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"))
+    place = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n_outside"))
+    turn = F.when(F.col("outside"), F.floor(F.log(float(HUB_GROWTH), place + 1)).cast("int"))
+    odd = sets.select("doc_id", "n_shingles", "odd").distinct()
+    still = kept(now.join(outside, "bucket").select("doc_id", "n_shingles", "bucket", turn.alias("turn"))
+                 .join(odd, ["doc_id", "n_shingles"]), "open")
+    for turn in range((still.agg(F.max("turn")).first()[0] or 0) + 1):
+        members = placed(still.where(F.coalesce(F.col("turn") >= turn, F.lit(True))))
+        hubs = members.where(F.col("turn") == turn).select(
+            "bucket", F.struct("doc_id", "n_shingles", "odd", "component").alias("hub"))
+        compare(members.join(hubs, "bucket").where("component != hub.component")
+                .where(may_match("", "hub.", similarity_percent))
+                .select("doc_id", F.col("hub.doc_id").alias("hub_id")), str(turn))
     if groups is not None:
         found = groups.withColumnRenamed("doc_id", "first_id")
         equal = equal.join(found, "first_id", "left").withColumn("first_id", F.coalesce("component", "first_id")).drop("component")

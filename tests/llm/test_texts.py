@@ -1,5 +1,6 @@
 """Operators on words of texts, against brute-force versions on small rows."""
 
+import random
 import re
 from collections import Counter
 
@@ -83,6 +84,20 @@ def test_near_duplicate_groups_match_brute_force(documents, prose, odd_rows, siz
     assert Counter(kept) == Counter(r[0] for r in rows if r[0] is None or want[r[0]] == r[0])
 
 
+def test_near_copies_among_similar_pages_are_linked(documents, prose):
+    """Most pages from one template are too different to be linked, but each has one near copy."""
+    template, rows, rng = prose(300, 40).split(), [], random.Random(1)
+    for i in range(100):
+        shared = rng.sample(range(300), 5)
+        for doc in (2 * i, 2 * i + 1):
+            changed = {k: f"x{doc}" for k in rng.sample(range(300), 7)} | {k: f"y{i}" for k in shared}
+            rows.append((doc, " ".join(changed.get(k, w) for k, w in enumerate(template))))
+    want = components(rows, 2, 80)
+    assert len(set(want.values())) > 50
+    got = near_duplicates.near_duplicates(documents(rows), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_thousands_of_short_pairs_in_a_partition_are_confirmed(spark):
     docs = spark.range(80_000).selectExpr("id AS doc_id", "concat('one two ', id div 2) AS text")
     pairs = spark.range(40_000).selectExpr("2 * id AS a", "2 * id + 1 AS b")
