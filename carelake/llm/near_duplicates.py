@@ -232,7 +232,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The documents without near duplicates: of each group the row with the smallest doc_id stays.
 
-    Rows that share that doc_id all stay, and so do rows with a null doc_id.
+    Every row counts as a document of its own, so one row stays too where rows share
+    their doc_id or have none. Rows without words all stay.
     """
-    gone = near_duplicates(docs, **options).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    folder = new_work_dir(docs.sparkSession, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    groups = (near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), **options)
+              .select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row"))
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
+    gone = groups.join(first, "component_id").where("row != first").select("row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")

@@ -81,7 +81,15 @@ def test_near_duplicate_groups_match_brute_force(documents, prose, odd_rows, siz
     assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == want
     assert sorted(r.n_shingles for r in got) == sorted(len(shingles(r[1], size)) for r in rows)
     kept = [r.doc_id for r in near_duplicates.one_of_each(documents(rows), shingle_words=size).collect()]
-    assert Counter(kept) == Counter(r[0] for r in rows if r[0] is None or want[r[0]] == r[0])
+    assert Counter(kept) == Counter({r[0] for r in rows if r[0] is None or want[r[0]] == r[0]})
+
+
+def test_one_copy_of_repeated_rows_keeps_its_text(documents, prose):
+    """Also where ids are equal or null, and where the copies differ a little."""
+    rows = [(7, prose(80, 7)), (7, prose(80, 7)), (None, prose(90, 8)), (None, f"{prose(90, 8)} end"), (9, prose(70, 9)), (9, prose(60, 10))]
+    kept = substring_dedup.remove_repeated_passages(near_duplicates.one_of_each(documents(rows))).collect()
+    assert Counter((r.doc_id, r.n_words // 10 * 10, r.n_removed) for r in kept) == Counter(
+        [(7, 80, 0), (None, 90, 0), (9, 70, 0), (9, 60, 0)])
 
 
 def test_near_copies_among_similar_pages_are_linked(documents, prose):
