@@ -7,7 +7,7 @@ Every window of consecutive words is judged, in three scans:
    part with the smallest hash), which equal windows share, so a sketch cell never
    counts less than the window occurs.
 2. Windows that the sketch holds for repeated are grouped exactly, on 128-bit keys that
-   each input split sends once.
+   each split of the documents sends once.
 3. Each split gets back the keys that do repeat, and cuts the covered words.
 """
 
@@ -25,6 +25,8 @@ from carelake.llm.words import Rolling, Splitter, Words, schema_with, text_block
 from carelake.session import new_work_dir, ship_code
 
 CELL_BITS, TILE_BITS, SKETCH_ROWS = 27, 20, 2
+#: A split has 2**SPLIT_BITS rows at most, all from one partition.
+SPLIT_BITS = 16
 NO_PART = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -148,7 +150,7 @@ def looks_repeated(bits: np.ndarray, part: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
-    """(split, keys): for each input split, the 64-bit keys of its windows that start in two or more places.
+    """(split, keys): for each split, the 64-bit keys of its windows that start in two or more places.
 
     ``docs`` has the columns split and text.
     """
@@ -234,20 +236,18 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     Adds n_words and n_removed (an input column of such a name is replaced). A
     passage goes wherever it stands, the same document included; windows are judged
     on the input, not on what is left. A text that loses no word stays as it is, a null text stays null.
-    Frames that don't come straight from files are written to the work folder first,
-    since the file splits tell which rows belong together.
+    The documents are written to the work folder first, with the number of the split that
+    each belongs to, so that all scans agree on the splits however they are planned.
     """
     ship_code()
     spark = docs.sparkSession
-    if not docs.inputFiles():
-        path = new_work_dir(spark, "documents")
-        docs.write.parquet(path)
-        docs = spark.read.parquet(path)
     docs = docs.drop("n_words", "n_removed")
-    columns = docs.columns
-    split = F.xxhash64(F.input_file_name(), F.input_file_block_start())
-    repeated = repeated_windows(docs.select(split.alias("split"), "text"), window_words)
-    rows = docs.select(split.alias("split"), F.lit(None).cast("binary").alias("keys"), F.struct(*columns).alias("doc"))
+    path = new_work_dir(spark, "documents")
+    split = F.shiftright(F.monotonically_increasing_id(), SPLIT_BITS)
+    docs.select(split.alias("split"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    repeated = repeated_windows(stored.select("split", "doc.text"), window_words)
+    rows = stored.select("split", F.lit(None).cast("binary").alias("keys"), "doc")
     both = rows.unionByName(repeated, allowMissingColumns=True)
     schema = schema_with(docs, ["n_words", "n_removed"], LongType())
 

@@ -42,6 +42,23 @@ def test_repeated_passages_match_brute_force(documents, prose, odd_rows):
     assert got == want
 
 
+def test_repeats_go_when_later_scans_are_planned_otherwise(spark, documents, prose, tmp_path, monkeypatch):
+    documents([(i, f"{prose(40, 1)} {prose(40, 10 + i)}") for i in range(20)]).coalesce(1).write.parquet(f"{tmp_path}/docs")
+    size, find = spark.conf.get("spark.sql.files.maxPartitionBytes"), substring_dedup.repeated_windows
+
+    def found_before_the_change(*args):
+        found = find(*args).checkpoint()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        return found
+
+    monkeypatch.setattr(substring_dedup, "repeated_windows", found_before_the_change)
+    try:
+        out = substring_dedup.remove_repeated_passages(spark.read.parquet(f"{tmp_path}/docs")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [r.n_removed for r in out] == [40] * 20
+
+
 def test_untouched_texts_and_other_columns_stay(documents, prose):
     docs = documents([(1, f" {prose(50, 1)}\n\n x "), (2, None)])
     out = substring_dedup.remove_repeated_passages(docs)
