@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from carelake.llm import (mixing, near_duplicates, neighbours, packing, quality_classifier, quality_rules, substring_dedup,
-                          toxicity, warc)
+                          toxicity, turn_repair, warc)
 from carelake.llm.words import SPACE_RUN
-from carelake.session import new_work_dir
+from carelake.session import new_work_dir, ship_code
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +85,63 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def repair_digests(edited: DataFrame) -> DataFrame:
+    """(conv_id, cost, audit, repaired_sha256) of each repaired conversation.
+
+    A hash has to see a conversation's texts in order, so one task reads each; it holds
+    one batch of messages and a letter for each edit.
+    """
+    ship_code()
+    kind = edited.schema["conv_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = None
+
+        def done():
+            conv, cost, audit, sha, _ = now
+            return pa.RecordBatch.from_arrays([pa.array([conv], id_type), pa.array([cost]), pa.array(["".join(audit)]), pa.array([sha.hexdigest()])],
+                                              names=["conv_id", "cost", "audit", "repaired_sha256"])
+
+        for batch in batches:
+            id_type = batch.schema.field("conv_id").type
+            for conv, edit, cost, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "edit", "cost", "role", "text"))):
+                if now is None or conv != now[0]:
+                    if now:
+                        yield done()
+                    now = [conv, 0, [], hashlib.sha256(), ""]
+                now[1] += cost
+                now[2].append(edit)
+                if edit != "D":
+                    now[3].update(f"{now[4]}{role}:{text}".encode())
+                    now[4] = "\n"
+        if now:
+            yield done()
+
+    return (edited.repartition("conv_id").sortWithinPartitions("conv_id", "start", "step")
+            .mapInArrow(run, f"conv_id {kind}, cost long, audit string, repaired_sha256 string"))
+
+
+def structure_report(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, and its cheapest repair. ``conversations`` lists every conv_id, also those without messages."""
+    spark, work = messages.sparkSession, new_work_dir(messages.sparkSession, "structure")
+    turns = turn_repair.sorted_messages(messages)
+    turn_repair.judged_messages(turns).write.parquet(f"{work}/judged")
+    judged = spark.read.parquet(f"{work}/judged")
+    faults = judged.groupBy("conv_id").agg(
+        (F.max("turn") - F.min("turn") + 1 - F.countDistinct("turn")).alias("gaps"),
+        *(F.count_if(F.coalesce(F.col("fault") == f, F.lit(False))).alias(f) for f in ("blank", "duplicate", "truncated")))
+    before = F.lag(F.substring("initials", -1, 1)).over(Window.partitionBy("conv_id").orderBy("start"))
+    spoken = F.concat(F.coalesce(before, F.lit("")), "initials")
+    pairs = F.transform(F.sequence(F.lit(1), F.length("spoken")), lambda i: F.substr("spoken", i, F.lit(2)))
+    wrong = F.size(F.filter(pairs, lambda p: (F.length(p) == 2) & ~p.isin("su", "ua", "au")))
+    illegal = turn_repair.chunks_of(judged).withColumn("spoken", spoken).groupBy("conv_id").agg(F.sum(wrong).alias("illegal"))
+    repaired = repair_digests(turn_repair.edited_messages(turns, turn_repair.edits_of(judged)))
+
+    out = conversations.select("conv_id").distinct()
+    for part in (faults, illegal, repaired):
+        out = out.join(part.withColumnRenamed("conv_id", "of"), F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return out.select("conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
+                      F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
