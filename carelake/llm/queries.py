@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from carelake.llm import (mixing, near_duplicates, neighbours, packing, quality_classifier, quality_rules, substring_dedup,
+from carelake.llm import (html_text, mixing, near_duplicates, neighbours, packing, quality_classifier, quality_rules, substring_dedup,
                           toxicity, turn_repair, warc)
 from carelake.llm.words import SPACE_RUN
 from carelake.session import new_work_dir, ship_code
@@ -81,6 +81,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_warc(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.main_texts(table(spark, folder, "pages"), html_text.default_model())
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = table(spark, folder, "embeddings")
