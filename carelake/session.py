@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,9 +56,34 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Lists that take down the work folders made while they are in use, innermost last.
+_records: list[list[str]] = []
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder under the shared work root."""
-    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    for record in _records:
+        record.append(path)
+    return path
+
+
+@contextmanager
+def recorded_work_dirs(record: list[str]) -> Iterator[None]:
+    """Adds to ``record`` every work folder made within the block, so that ``discard`` can delete them later."""
+    _records.append(record)
+    try:
+        yield
+    finally:
+        _records.remove(record)
+
+
+def discard(spark: SparkSession, record: list[str]) -> None:
+    """Deletes recorded work folders, once nothing reads them any more, and empties the record."""
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    while record:
+        path = jvm.org.apache.hadoop.fs.Path(record.pop())
+        path.getFileSystem(conf).delete(path, True)
 
 
 def ship_code() -> None:
