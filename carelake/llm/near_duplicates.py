@@ -177,6 +177,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
 
     links = groups = tested = None
 
+    odd = sets.select("doc_id", "n_shingles", "odd").distinct()
+
     def compare(pairs: DataFrame, name: str) -> None:
         """Confirms pairs that no round before has compared, and joins the groups that they link."""
         nonlocal links, groups, tested
@@ -197,22 +199,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
 
     hubs = entries.groupBy("bucket").agg(
         F.max_by(F.struct("doc_id", "n_shingles"), F.struct("mates", -F.col("doc_id"))).alias("hub"))
-    compare(entries.join(hubs, "bucket").where("doc_id != hub.doc_id")
+    star = (entries.join(hubs, "bucket").where("doc_id != hub.doc_id")
             .where(alike("n_shingles", "hub.n_shingles", similarity_percent))
-            .select("doc_id", F.col("hub.doc_id").alias("hub_id")), "first")
+            .select("doc_id", F.col("hub.doc_id").alias("hub_id")).distinct())
+    of_hub = odd.select(F.struct("n_shingles", "odd").alias("hub"), F.col("doc_id").alias("hub_id"))
+    compare(star.join(odd, "doc_id").join(of_hub, "hub_id").where(may_match("", "hub.", similarity_percent)), "first")
 
     # Of two documents in different groups, one is outside the bucket's largest group. So each of
     # those outside becomes a hub once, in a turn drawn by hash, and every turn has more hubs.
     now = kept(placed(entries.drop("mates")), "placed")
-    largest = (now.groupBy("bucket")
-               .agg(F.mode("component", deterministic=True).alias("largest"), F.min("component").alias("low"),
-                    F.max("component").alias("high"))
-               .where("low != high").select("bucket", "largest"))
+    largest = (now.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").select("bucket", "largest"))
     now = now.join(largest, "bucket").withColumn("outside", F.col("component") != F.col("largest"))
     outside = now.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"))
     place = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n_outside"))
     turn = F.when(F.col("outside"), F.floor(F.log(float(HUB_GROWTH), place + 1)).cast("int"))
-    odd = sets.select("doc_id", "n_shingles", "odd").distinct()
     still = kept(now.join(outside, "bucket").select("doc_id", "n_shingles", "bucket", turn.alias("turn"))
                  .join(odd, ["doc_id", "n_shingles"]), "open")
     for turn in range((still.agg(F.max("turn")).first()[0] or 0) + 1):
@@ -230,16 +232,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The documents without near duplicates: of each group the row with the smallest doc_id stays.
+    """The documents without near duplicates: of each group the one with the smallest doc_id stays.
 
-    Every row counts as a document of its own, so one row stays too where rows share
-    their doc_id or have none. Rows without words all stay.
+    Rows with equal doc_id and text are one document, also without a doc_id; rows that
+    share their doc_id alone are several. Documents without words all stay, but for such repeats.
+    Documents are told apart by a 64-bit hash, so that none has to be copied to number it.
     """
-    folder = new_work_dir(docs.sparkSession, "numbered")
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(folder)
-    rows = docs.sparkSession.read.parquet(folder)
-    groups = (near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), **options)
-              .select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row"))
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
-    gone = groups.join(first, "component_id").where("row != first").select("row")
-    return rows.join(gone, "row", "left_anti").select("doc.*")
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    ids = docs.select(key.alias("key"), "doc_id")
+    groups = (near_duplicates(docs.select(key.alias("doc_id"), "text"), **options).select(F.col("doc_id").alias("key"), "component_id")
+              .distinct().join(ids.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "key"))
+    path = new_work_dir(docs.sparkSession, "groups")
+    groups.write.parquet(path)
+    groups = docs.sparkSession.read.parquet(path)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("first"))
+    fate = groups.join(first, "component_id").select("key", (F.col("key") == F.col("first")).alias("stays"), "copies")
+    keyed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc"))
+    whole = keyed.join(fate.where("not stays or copies > 1").select("key"), "key", "left_anti").select("doc.*")
+    repeated = keyed.join(fate.where("stays and copies > 1").select("key"), "key", "left_semi")
+    return whole.union(repeated.groupBy("key").agg(F.max_by("doc", F.xxhash64("doc")).alias("doc")).select("doc.*"))
