@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,14 +48,15 @@ class DocumentTokenizer:
 
     def forget(self) -> None:
         self.place: dict[int, int] = {}
-        self.flat, self.ends = [], [0]
+        # Ids of all known words, behind a place for the id that ends a document.
+        self.flat, self.ends = array("I", [0]), array("q", [1])
 
     def learn(self, word: str) -> None:
         if self.plain(word):
             ids = [t.id for t in self.model.tokenize(word.translate(self.as_bytes))]
         else:
             ids = self.full.encode(word, add_special_tokens=False).ids
-        self.flat += ids
+        self.flat.extend(ids)
         self.ends.append(len(self.flat))
 
     def ids(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +74,12 @@ class DocumentTokenizer:
                 found = self.place[key] = len(self.ends) - 1
                 self.learn(raw[words.start[at]:words.end[at]].decode())
             where[i] = found
-        ends = np.array(self.ends)
-        flat = np.array(self.flat + [end_id], np.uint32)
+        self.flat[0] = end_id
+        ends, flat = np.frombuffer(self.ends, np.int64), np.frombuffer(self.flat, np.uint32)
         # Each document's words, then its end id, as stretches of the flat array.
         n = words.per_doc()
         order = np.insert(where[which], np.cumsum(n), -1)
-        begin = np.where(order < 0, len(flat) - 1, ends[order])
+        begin = np.where(order < 0, 0, ends[order])
         size = np.where(order < 0, 1, ends[order + 1] - ends[order])
         upto = np.cumsum(size)
         ids = flat[np.repeat(begin - (upto - size), size) + np.arange(upto[-1] if len(upto) else 0)]
@@ -189,7 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
                     rows = []
 
         for batch in batches:
-            for part, data, offsets in text_blocks(batch, "text", 4 << 20):
+            for part, data, offsets in text_blocks(batch, "text"):
                 ids, bounds = tokenizer.ids(data, offsets, end_id)
                 for doc, a, b in zip(part.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                     for at in range(a, b, capacity):
