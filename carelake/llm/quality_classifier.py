@@ -21,6 +21,8 @@ from carelake.session import ship_code
 
 FEATURE_BITS = 11
 N_FEATURES = (1 << FEATURE_BITS) + 2
+#: Documents whose features are held at once: 16 MB.
+BLOCK_ROWS = 1024
 
 
 def text_features(splitter: Splitter, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -99,7 +101,7 @@ def train_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, most_labell
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter()
         for batch in batches:
-            for part, data, offsets in text_blocks(batch, "text"):
+            for part, data, offsets in text_blocks(batch, "text", rows=BLOCK_ROWS):
                 x = text_features(splitter, data, offsets)
                 yield pa.RecordBatch.from_arrays([part.column(1).cast(pa.int32()), pa.array([r.tobytes() for r in x], pa.binary())],
                                                  names=["label", "x"])
@@ -125,7 +127,7 @@ def graded_documents(docs: DataFrame, model: GradeModel | None, least_grade: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter()
         for batch in batches:
-            for part, data, offsets in text_blocks(batch, "text"):
+            for part, data, offsets in text_blocks(batch, "text", rows=BLOCK_ROWS):
                 tails = model.tails(text_features(splitter, data, offsets)) * (np.diff(offsets) > 0)[:, None]
                 yield with_columns(part, expected_grade=tails.sum(axis=1), p_good=tails[:, least_grade - 1])
 
