@@ -12,6 +12,7 @@ from carelake.functions.dates import month_period, parse_timestamp
 from carelake.functions.text import clean_text, nan_to_null, slug, trim_ws
 from carelake.operators.quantiles import iqr_fences, quantiles
 from carelake.operators.snapshots import distinct_rows, latest
+from carelake.session import stored
 
 # Tokens for the monthly trend rows and the histogram charts, with the
 # reference range drawn beside each histogram.
@@ -32,20 +33,22 @@ def flag_outliers(rows: DataFrame, by: list[str], key: str = "test_key", value:
 
     Fences are computed per ``by + [key]`` over all non-null values; the
     fence table has one row per snapshot and test and joins back to the rows.
+    A row without a value has no fences. The rows are written once, so keep
+    only the columns that are needed.
     """
-    fences = iqr_fences(rows.where(F.col(key).isNotNull()), by + [key], value, k=k)
-    fences = fences.select(*by, key, "q1", "q3", "lower_fence", "upper_fence")
-    out = rows.join(fences, by + [key], "left")
-    v = F.col(value)
+    rows = stored(rows, "lab-rows")
+    fences = iqr_fences(rows, by + [key], value, k=k)
+    v, bounds = F.col(value), ("q1", "q3", "lower_fence", "upper_fence")
+    out = rows.join(fences.select(*by, key, *bounds), by + [key], "left")
     flag = F.coalesce((v < F.col("lower_fence")) | (v > F.col("upper_fence")), F.lit(False))
-    return out.withColumn("is_outlier", flag)
+    return out.withColumn("is_outlier", flag).withColumns({c: F.when(v.isNotNull(), F.col(c)) for c in bounds})
 
 
-def lab_rows(labs: DataFrame, key_blank: str | None = None) -> DataFrame:
+def lab_rows(labs: DataFrame) -> DataFrame:
     """Distinct lab rows with the derived columns most operators need."""
     return distinct_rows(labs).select(
         "*",
-        slug("test_name", key_blank).alias("test_key"),
+        slug("test_name").alias("test_key"),
         nan_to_null("test_value").alias("value"),
         parse_timestamp("collection_date").alias("collected_at"),
         clean_text("patient_id").alias("pid"),
@@ -53,14 +56,16 @@ def lab_rows(labs: DataFrame, key_blank: str | None = None) -> DataFrame:
 
 
 def lab_outlier_flags(labs: DataFrame) -> DataFrame:
-    flagged = flag_outliers(lab_rows(labs), ["ingest_date"])
-    return flagged.select("lab_result_id", "ingest_date", "_source_file", "patient_id", "test_key", "value",
+    rows = lab_rows(labs).select("lab_result_id", "ingest_date", "_source_file", "patient_id", "test_key", "value")
+    return flag_outliers(rows, ["ingest_date"]).select(
+                          "lab_result_id", "ingest_date", "_source_file", "patient_id", "test_key", "value",
                           "q1", "q3", "lower_fence", "upper_fence", "is_outlier")
 
 
 def labs_per_patient(labs: DataFrame) -> DataFrame:
     """Per snapshot and patient: count, latest result and outlier count."""
-    flagged = flag_outliers(lab_rows(labs), ["ingest_date"]).where(F.col("pid").isNotNull())
+    rows = lab_rows(labs).select("ingest_date", "pid", "collected_at", "lab_result_id", "test_name", "test_key", "value")
+    flagged = flag_outliers(rows, ["ingest_date"]).where(F.col("pid").isNotNull())
     latest_key = F.struct(F.col("collected_at").isNotNull().alias("dated"), F.col("collected_at"),
                           F.col("lab_result_id"), F.col("value"), trim_ws("test_name").alias("test"))
     agg = flagged.groupBy("ingest_date", "pid").agg(
@@ -89,7 +94,8 @@ def latest_lab_per_patient(labs: DataFrame) -> DataFrame:
 
 def lab_statistics(labs: DataFrame) -> DataFrame:
     """Per-test statistics with outlier counts plus monthly trend rows (newest snapshot)."""
-    rows = lab_rows(latest(labs), "unknown").where(F.col("test_name").isNotNull())
+    rows = stored(lab_rows(latest(labs)).where(F.col("test_name").isNotNull())
+                  .select("test_name", "test_key", "value", "collected_at"), "lab-rows")
     valued = rows.where(F.col("value").isNotNull())
     q = quantiles(valued, ["test_key"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
@@ -118,9 +124,8 @@ def lab_statistics(labs: DataFrame) -> DataFrame:
 
 def lab_outliers_by_site(labs: DataFrame) -> DataFrame:
     """Share of interquartile outliers per performing lab and test (newest snapshot)."""
-    rows = lab_rows(latest(labs)).withColumn("site", clean_text("site_name"))
-    flagged = flag_outliers(rows, ["ingest_date"]).where(F.col("test_key").isNotNull())
-    agg = flagged.groupBy("site", "test_key").agg(
+    rows = lab_rows(latest(labs)).select("ingest_date", "test_key", "value", clean_text("site_name").alias("site"))
+    agg = flag_outliers(rows, ["ingest_date"]).groupBy("site", "test_key").agg(
         F.count(F.lit(1)).alias("results"), F.count("value").alias("valued"),
         F.count_if("is_outlier").alias("outliers"))
     return agg.select(F.col("site").alias("site_name"), "test_key", "results", "valued", "outliers",
@@ -172,8 +177,8 @@ def equal_bins(values: DataFrame, by: list[str], value: str, bins: int = 20) ->
 def lab_histograms(labs: DataFrame) -> DataFrame:
     rows = lab_rows(latest(labs)).where(F.col("value").isNotNull())
     name = F.lower(F.col("test_name"))
-    tokens = rows.select(F.explode(F.array(*[F.when(name.contains(t), F.lit(t)) for t in TREND_TOKENS]))
-                         .alias("test"), "value").where(F.col("test").isNotNull())
+    token = F.explode(F.array(*[F.when(name.contains(t), F.lit(t)) for t in TREND_TOKENS]))
+    tokens = stored(rows.select(token.alias("test"), "value").where(F.col("test").isNotNull()), "lab-rows")
     hist = equal_bins(tokens, ["test"], "value")
     ref = F.create_map(*[x for t, (lo, hi) in REFERENCE_RANGES.items() for x in (F.lit(t), F.array(F.lit(lo), F.lit(hi)))])
     return hist.select("test", F.col("bin").cast("int").alias("bin"), "bin_low", "bin_high", "count",
@@ -186,15 +191,16 @@ SELECT test_name, {S.slug('test_name')} AS test_key, count(*) AS row_count FROM
 """
 
 _FLAG_ROWS = f"""
-rows AS (SELECT *, {S.slug('test_name', None)} AS test_key, {S.nan_null('test_value')} AS value
+rows AS (SELECT *, {S.slug('test_name')} AS test_key, {S.nan_null('test_value')} AS value
          FROM (SELECT DISTINCT * FROM lab_results)),
 fences AS (SELECT ingest_date, test_key, q[1] AS q1, q[2] AS q3,
                   q[1] - 1.5 * (q[2] - q[1]) AS lower_fence, q[2] + 1.5 * (q[2] - q[1]) AS upper_fence
            FROM (SELECT ingest_date, test_key, quantile_cont(value, [0.25, 0.75]) AS q
-                 FROM rows WHERE test_key IS NOT NULL AND value IS NOT NULL GROUP BY ALL)),
+                 FROM rows WHERE value IS NOT NULL GROUP BY ALL)),
 flagged AS (SELECT r.*, f.q1, f.q3, f.lower_fence, f.upper_fence,
                    coalesce(r.value < f.lower_fence OR r.value > f.upper_fence, false) AS is_outlier
-            FROM rows r LEFT JOIN fences f ON r.ingest_date = f.ingest_date AND r.test_key = f.test_key)
+            FROM rows r LEFT JOIN fences f
+              ON r.ingest_date = f.ingest_date AND r.test_key = f.test_key AND r.value IS NOT NULL)
 """
 
 LAB_OUTLIER_FLAGS_SQL = f"""
@@ -248,7 +254,7 @@ SELECT * FROM stat UNION ALL SELECT * FROM trend
 """
 
 LAB_OUTLIERS_BY_SITE_SQL = f"""
-WITH rows AS (SELECT *, {S.slug('test_name', None)} AS test_key, {S.nan_null('test_value')} AS value,
+WITH rows AS (SELECT *, {S.slug('test_name')} AS test_key, {S.nan_null('test_value')} AS value,
                      {S.clean('site_name')} AS site
               FROM (SELECT DISTINCT * FROM {S.latest('lab_results')})),
 q AS (SELECT test_key, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3

@@ -6,6 +6,9 @@ per distinct value, which combines on the map side, so equal values cost one
 row however many they are.  The distinct values of a group are then cut into
 ranges; running counts over the ranges tell where each target rank lies, and
 only inside a range are values put in order.
+
+The counts are written once, since several steps read them, and so is the result, one
+row per group: joining it back to the rows then needs no shuffle where it is small.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.session import stored
+
 RANGES = 64
 
 
@@ -32,8 +37,8 @@ def quantiles(df: DataFrame, by: list[str], value: str | Column, probs: dict[str
     v = F.col(value) if isinstance(value, str) else value
     keys = by or ["_all"]
     rows = df.select(*by, *([] if by else [F.lit(1).alias("_all")]), v.cast("double").alias("_v"))
-    counts = (rows.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_count")))
+    counts = stored(rows.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+                    .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_count")), "value-counts")
 
     cuts = F.percentile_approx("_v", [i / RANGES for i in range(1, RANGES)], 10 * RANGES)
     placed = _null_safe_join(counts, counts.groupBy(*keys).agg(F.sum("_count").alias("n"), cuts.alias("_cuts")), keys)
@@ -56,7 +61,7 @@ def quantiles(df: DataFrame, by: list[str], value: str | Column, probs: dict[str
         place = F.lit(p) * (F.col("n") - 1)
         low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
         out.append((low + (place - F.floor(place)) * (high - low)).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs).select(*out)
+    return stored(ranked.groupBy(*keys).agg(*aggs).select(*out), "quantiles")
 
 
 def iqr_fences(df: DataFrame, by: list[str], value: str | Column, k: float = 1.5,

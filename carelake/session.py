@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the engine is tuned for: adaptive execution re-plans joins at run
 # time (a small side measured after its shuffle becomes a broadcast; skewed
@@ -68,6 +68,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The frame as written to the work folder, for results that are read several times.
+
+    Spark then computes it once, and knows its size when it plans a join with it.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @contextmanager
 def recorded_work_dirs(record: list[str]) -> Iterator[None]:
     """Adds to ``record`` every work folder made within the block, so that ``discard`` can delete them later."""
