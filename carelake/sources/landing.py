@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.codes import EXTENSIONS, PATIENT_ID_ALIASES, extension, file_name, route_dataset
-from carelake.session import ship_code, work_root
+from carelake.session import ship_code, stored
 from carelake.sources import extracts as X
 from carelake.sources.tables import LINEAGE, read_written
 
+#: Tables beside the datasets of the raw zone; Spark passes over names with an underscore when it reads the zone.
+LOG, METRICS = "_landing_log", "_landing_metrics"
 RECORD_SCHEMA = "path string, record long, fields map<string,string>, columns array<string>, error string"
 
 
@@ -158,38 +160,45 @@ def landed_columns(names: list[str]) -> list[str]:
     return out
 
 
-def _file_records(path: str, data: bytes) -> list[dict]:
+def _file_records(path: str, data: bytes) -> tuple[list[str], list[dict]]:
+    """Column names as the file has them, and each record's values by the number of their column."""
     ext = os.path.splitext(path.rsplit("/", 1)[-1].lower())[1]
     if not data:
         raise ValueError("empty file")
     if ext == ".csv":
-        return [{h: (None if i >= len(row) or row[i] in X.CSV_NA else row[i]) for i, h in enumerate(header)}
-                for header, row in X.csv_records(X.decode(data)[0])]
+        found = list(X.csv_records(X.decode(data)[0]))
+        header = found[0][0] if found else []
+        return header, [{i: None if i >= len(row) or row[i] in X.CSV_NA else row[i] for i in range(len(header))} for _, row in found]
     if ext == ".json":
         parsed = X.json_records(X.decode(data)[0])
         if parsed is None:
             raise ValueError("unparseable json")
-        return [X.flatten(r) for r in parsed]
+        flat = [X.flatten(r) for r in parsed]
+        place = {name: i for i, name in enumerate(dict.fromkeys(k for r in flat for k in r))}
+        return list(place), [{place[k]: v for k, v in r.items()} for r in flat]
     if ext == ".parquet":
-        return [{k: (None if v is None else str(v)) for k, v in r.items()} for r in X.parquet_table(data).to_pylist()]
+        table = X.parquet_table(data)
+        columns = [[None if v is None else str(v) for v in c.to_pylist()] for c in table.columns]
+        return table.column_names, [dict(enumerate(r)) for r in zip(*columns)]
     if ext == ".xlsx":
-        rows = X.workbook_rows(data)
-        return [{h: (row[i] if i < len(row) else None) for i, h in enumerate(rows[0])} for row in rows[1:]]
+        header, *rows = X.workbook_rows(data)
+        return header, [{i: row[i] if i < len(row) else None for i in range(len(header))} for row in rows]
     raise ValueError("unsupported extension")
 
 
 def _records(path: str, data: bytes):
-    """One row per record with its columns' landed names; a failing file gives one row with ``error`` set."""
+    """One row per record with its columns' landed names; a failing file gives one row with ``error`` set.
+
+    Columns that share a name all land, each under a name of its own.
+    """
     try:
-        records = _file_records(path, data)
+        names, records = _file_records(path, data)
         if not records:
             raise ValueError("no records")
     except Exception as exc:
         return [(path, None, None, None, f"{type(exc).__name__}: {exc}")]
-    names = list(dict.fromkeys(k for r in records for k in r))
     final = landed_columns(names)
-    new = dict(zip(names, final))
-    return [(path, i, {new[k]: v for k, v in r.items()}, final, None) for i, r in enumerate(records, start=1)]
+    return [(path, i, {final[k]: v for k, v in r.items()}, final, None) for i, r in enumerate(records, start=1)]
 
 
 def parsed_records(files: DataFrame) -> DataFrame:
@@ -197,20 +206,28 @@ def parsed_records(files: DataFrame) -> DataFrame:
         _each_file(_records, ["path", "record", "fields", "columns", "error"]), RECORD_SCHEMA)
 
 
+def landing_log(spark: SparkSession, raw_root: str) -> DataFrame | None:
+    """What every landing run did with each file: path, file_name, dataset, status, row_count, ingest_date, logged_at.
+
+    None before the first run. A file's rows belong to the raw zone once the log says that it landed.
+    """
+    return read_written(spark, os.path.join(raw_root, LOG))
+
+
 def landed_names(spark: SparkSession, raw_root: str, run_date) -> DataFrame:
-    """File names already landed for ``run_date`` in the raw zone."""
-    raw = read_written(spark, raw_root)
-    if raw is None or "_source_file" not in raw.columns:
+    """File names that the log has as landed for ``run_date``; no data file is opened."""
+    log = landing_log(spark, raw_root)
+    if log is None:
         return spark.createDataFrame([], "file_name string")
-    return (raw.where(F.col("ingest_date") == F.lit(str(run_date)))
-            .select(F.col("_source_file").alias("file_name")).distinct())
+    return log.where((F.col("ingest_date") == F.lit(str(run_date)).cast("date")) & (F.col("status") == "landed")).select("file_name").distinct()
 
 
 def plan_landing(landing: DataFrame, run_date, already: DataFrame | None = None):
     """(report, records): the per-file outcome and the records to write."""
     routed = route_files(landing).where("supported")
     files = routed.join(landing.select("path", "content", "modification_time"), "path")
-    recs = parsed_records(files)
+    # Written once, since decoding is dear and every report reads the records.
+    recs = stored(parsed_records(files), "landing-records")
     per_file = recs.groupBy("path").agg(F.count("record").alias("n"), F.max("error").alias("error"))
     report = routed.join(per_file, "path", "left")
     if already is not None:
@@ -231,28 +248,30 @@ def land_incoming_files(landing: DataFrame, run_date, raw_root: str | None = Non
 
     With ``raw_root`` the landed records go to the raw zone, and files whose name
     already landed for ``run_date`` are skipped.  Each file has a folder of its own
-    there, which appears as a whole or not at all, so that a run can stop at any time
-    and be started again.  Returns the per-file report.
+    there, and counts as landed once the log names it, which happens after all
+    records are written. So a run can stop at any time and be started again, also on
+    stores that copy files instead of renaming them: a file that the log doesn't name
+    is landed anew, over what is left of it.  Returns the per-file report.
     """
     spark = landing.sparkSession
     already = landed_names(spark, raw_root, run_date) if raw_root else None
     report, recs = plan_landing(landing, run_date, already)
     if raw_root is None:
         return report.drop("file_name")
-    # The outcome is fixed before any record is written: re-evaluating it
-    # afterwards would see this run's own files as already landed.
-    work_root(spark)
-    report = report.checkpoint()
-    stamp = ingestion_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    write_landed(spark, report, recs, landing, raw_root, run_date, stamp)
+    # The outcome is fixed before any record is written, so that the log can't change it.
+    report = stored(report, "landing-report")
+    stamp = F.lit(ingestion_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)).cast("timestamp")
+    write_landed(report, recs, landing, raw_root, run_date, stamp)
+    dataset_metrics(report, recs).withColumns({"ingest_date": F.lit(str(run_date)), "logged_at": stamp}).coalesce(1).write.mode(
+        "append").partitionBy("ingest_date").parquet(os.path.join(raw_root, METRICS))
+    report.withColumn("logged_at", stamp).coalesce(1).write.mode("append").partitionBy("ingest_date").parquet(os.path.join(raw_root, LOG))
     return report.drop("file_name")
 
 
-def write_landed(spark, report, recs, landing, raw_root, run_date, stamp) -> None:
+def write_landed(report: DataFrame, recs: DataFrame, landing: DataFrame, raw_root: str, run_date, stamp) -> None:
     to_land = report.where(F.col("status") == "landed").select("path", "file_name", "dataset")
-    rows = recs.where(F.col("error").isNull()).join(to_land, "path")
     batch = landing.select("path", F.substring(F.sha2("content", 256), 1, 12).alias("_batch_id"))
-    rows = rows.join(batch, "path").checkpoint()
+    rows = recs.where(F.col("error").isNull()).join(to_land.join(batch, "path"), "path")
     # Column sets per dataset are schema metadata, small enough for the driver.
     shapes = rows.select("dataset", F.explode("columns").alias("c")).distinct().collect()
     by_dataset: dict[str, list[str]] = {}
@@ -262,26 +281,43 @@ def write_landed(spark, report, recs, landing, raw_root, run_date, stamp) -> Non
         part = rows.where(F.col("dataset") == dataset)
         out = part.select(*[F.col("fields")[c].alias(c) for c in sorted(cols)],
                           F.col("file_name").alias("_source_file"), F.col("path").alias("_source_path"),
-                          F.lit(stamp).cast("timestamp").alias("_ingestion_time"),
-                          F.lit(dataset).alias("_dataset"), "_batch_id",
+                          stamp.alias("_ingestion_time"), F.lit(dataset).alias("_dataset"), "_batch_id",
                           F.lit(str(run_date)).alias("ingest_date"))
-        # Overwriting by partition replaces the folders of these files only, each by one rename.
+        # Overwriting by partition replaces the folders of these files only.
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date", "_source_file")
          .parquet(os.path.join(raw_root, f"dataset={dataset}")))
 
 
-def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:
-    return spark.read.option("mergeSchema", "true").parquet(raw_root)
+def read_raw_zone(spark: SparkSession, raw_root: str, dataset: str | None = None) -> DataFrame | None:
+    """The records of all landed files, or of one dataset's; None if there are none.
+
+    What an unfinished run has left behind doesn't show.
+    """
+    rows = read_written(spark, os.path.join(raw_root, f"dataset={dataset}") if dataset else raw_root)
+    log = landing_log(spark, raw_root)
+    if rows is None or log is None:
+        return None
+    landed = log.where("status = 'landed'").select(F.col("ingest_date").cast("string").alias("_day"), F.col("file_name").alias("_name")).distinct()
+    return rows.join(landed, (rows["ingest_date"].cast("string") == F.col("_day")) & (rows["_source_file"] == F.col("_name")), "left_semi")
 
 
 def ingestion_metrics(landing: DataFrame, run_date) -> DataFrame:
     """Per dataset: files landed and failed, records, exact repeats and null
     counts per column, for one landing run on a fresh raw zone."""
     report, recs = plan_landing(landing, run_date)
+    unsupported = route_files(landing).agg(F.count_if(~F.col("supported")).alias("value")).select(
+        F.lit(None).cast("string").alias("dataset"), F.lit("files_unsupported").alias("metric"),
+        F.lit(None).cast("string").alias("column_name"), F.col("value").cast("long").alias("value"))
+    return dataset_metrics(report, recs).where("metric != 'files_skipped'").unionByName(unsupported)
+
+
+def dataset_metrics(report: DataFrame, recs: DataFrame) -> DataFrame:
+    """(dataset, metric, column_name, value): what a landing run read, from its report and records."""
     landed = report.where(F.col("status") == "landed").select("path", "dataset")
     rows = recs.where(F.col("error").isNull()).join(landed, "path")
     files = report.groupBy("dataset").agg(F.count_if(F.col("status") == "landed").alias("files_landed"),
-                                          F.count_if(F.col("status") == "failed").alias("files_failed"))
+                                          F.count_if(F.col("status") == "failed").alias("files_failed"),
+                                          F.count_if(F.col("status") == "skipped").alias("files_skipped"))
     files = files.where(F.col("dataset").isNotNull())
     counts = rows.groupBy("dataset").agg(F.count(F.lit(1)).alias("records"))
     entries = rows.select("dataset", "path", F.array_sort(F.map_entries("fields")).alias("e"))
@@ -298,15 +334,12 @@ def ingestion_metrics(landing: DataFrame, run_date) -> DataFrame:
     longs = stats.select("dataset", F.explode(F.array(
         F.struct(F.lit("files_landed").alias("metric"), F.col("files_landed").cast("long").alias("value")),
         F.struct(F.lit("files_failed").alias("metric"), F.col("files_failed").cast("long").alias("value")),
+        F.struct(F.lit("files_skipped").alias("metric"), F.col("files_skipped").cast("long").alias("value")),
         F.struct(F.lit("rows_in").alias("metric"), F.coalesce("records", F.lit(0)).cast("long").alias("value")),
         F.struct(F.lit("rows_out").alias("metric"), F.coalesce("records", F.lit(0)).cast("long").alias("value")),
         F.struct(F.lit("duplicate_rows").alias("metric"), F.coalesce("dups", F.lit(0)).cast("long").alias("value")),
     )).alias("m")).select("dataset", "m.metric", F.lit(None).cast("string").alias("column_name"), "m.value")
-    unsupported = route_files(landing).agg(F.count_if(~F.col("supported")).alias("value")).select(
-        F.lit(None).cast("string").alias("dataset"), F.lit("files_unsupported").alias("metric"),
-        F.lit(None).cast("string").alias("column_name"), F.col("value").cast("long").alias("value"))
-    return longs.unionByName(nulls.select("dataset", "metric", "column_name", F.col("value").cast("long")))\
-        .unionByName(unsupported)
+    return longs.unionByName(nulls.select("dataset", "metric", "column_name", F.col("value").cast("long")))
 
 
 def schema_drift(landing: DataFrame, run_date) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.sources.landing import land_incoming_files
+from carelake.sources.landing import land_incoming_files, landing_log
 from carelake.streaming.common import file_stream, run_available
 
 
@@ -18,27 +18,23 @@ def stream_land_incoming_files(spark: SparkSession, source_dir: str, state_dir:
 
     Each batch lands its files per arrival day; landing skips a name already
     landed for that day, so a batch replayed after a restart adds nothing.
-    Per-file outcomes are appended to a report table; the final view keeps
-    the first decisive outcome of each path.
+    The outcomes come from the log of the raw zone, which is written with the
+    landing itself, so no stop can part them.
     """
     raw = os.path.join(state_dir, "raw")
-    report = os.path.join(state_dir, "report")
     files = file_stream(spark, source_dir, schema, files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         days = [r[0] for r in batch.select(F.to_date("modification_time").alias("d")).distinct().collect()]
         for day in sorted(days):
             part = batch.where(F.to_date("modification_time") == F.lit(day))
-            out = land_incoming_files(part, day, raw, dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
-            out.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(report)
+            land_incoming_files(part, day, raw, dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
 
     run_available(files, state_dir, land)
-    return landing_report(spark, report)
+    return landing_report(spark, raw)
 
 
-def landing_report(spark: SparkSession, report: str) -> DataFrame:
-    t = spark.read.parquet(report)
-    prio = F.when(F.col("status") == "skipped", 1).otherwise(0)
-    w = Window.partitionBy("path").orderBy(prio, "_batch")
-    first = t.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    return first.select("path", "dataset", "status", "row_count", "ingest_date")
+def landing_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The first outcome of each path other than being skipped, which is what a replayed batch logs."""
+    first = F.min_by(F.struct("dataset", "status", "row_count", "ingest_date"), F.struct(F.col("status") == "skipped", "logged_at"))
+    return landing_log(spark, raw_root).groupBy("path").agg(first.alias("first")).select("path", "first.*")
