@@ -7,12 +7,13 @@ rows never has to meet in one task in full.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import sqltext as S
 
 from carelake.operators.cleaning import PATIENTS, fill, typed
+from carelake.sources.tables import read_written
 
 FLAT_COLUMNS = ("patient_id", "first_name", "last_name", "date_of_birth", "sex", "blood_group",
                 "admission_dt", "discharge_dt", "site", "contact_phone", "contact_email")
@@ -194,11 +195,29 @@ def typed_with_arrival(alpha: DataFrame, beta: DataFrame) -> DataFrame:
     return typed(rows, PATIENTS, keep=("_ingestion_time",))
 
 
-def upsert_current_patients(alpha: DataFrame, beta: DataFrame) -> DataFrame:
-    """One row per patient id across all snapshots, newest delivery winning."""
-    t = typed_with_arrival(alpha, beta).where(F.col("patient_id").isNotNull())
-    best = t.groupBy("patient_id").agg(F.min(current_rank(t)).alias("_best"))
-    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in CURRENT_COLUMNS])
+def current_patients(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
+    """Number and rows (patient_id, _rank) of the newest complete version of a stored table; 0 and None before the first."""
+    versions = read_written(spark, f"{table}/_versions")
+    newest = versions.agg(F.max("version")).first()[0] if versions is not None else 0
+    return newest, spark.read.parquet(f"{table}/version={newest}") if newest else None
+
+
+def merge_current_patients(alpha: DataFrame, beta: DataFrame, table: str) -> DataFrame:
+    """Merges deliveries into the stored table: matched ids take the newer row, new ids are added, none is removed.
+
+    Returns the table, one row per patient id. Each merge writes a new version, which counts
+    once it is listed; a merge that stops half-way leaves the table as it was, and one
+    that is repeated changes nothing.
+    """
+    spark = alpha.sparkSession
+    rows = typed_with_arrival(alpha, beta).where(F.col("patient_id").isNotNull())
+    rows = rows.select("patient_id", current_rank(rows).alias("_rank"))
+    version, held = current_patients(spark, table)
+    best = (rows if held is None else rows.union(held)).groupBy("patient_id").agg(F.min("_rank").alias("_rank"))
+    best.write.mode("overwrite").parquet(f"{table}/version={version + 1}")
+    spark.range(version + 1, version + 2).toDF("version").coalesce(1).write.mode("append").parquet(f"{table}/_versions")
+    _, current = current_patients(spark, table)
+    return current.select(*[F.col(f"_rank.row.{c}").alias(c) for c in CURRENT_COLUMNS])
 
 
 # Expected results in DuckDB SQL.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carelake.operators import anomalies, cleaning, cohorts, facts, histories, labs as lab_ops, marts
 from carelake.operators import notes as note_ops, patients
 from carelake.operators import profiles, quality, unified
+from carelake.session import new_work_dir
 from carelake.sources import landing as land
 from carelake.sources.tables import Tables
 
@@ -46,8 +47,13 @@ def cross_site_merge_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_current_patients(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _t(spark, base_dir)
-    return patients.upsert_current_patients(t.alpha_patients, t.beta_patients)
+    """Each snapshot merged into a stored table of current patients, oldest first."""
+    t, table = _t(spark, base_dir), new_work_dir(spark, "current-patients")
+    days = t.alpha_patients.select("ingest_date").union(t.beta_patients.select("ingest_date")).distinct()
+    for day in sorted(r[0] for r in days.collect() if r[0]) or [""]:
+        here = F.col("ingest_date") == day
+        current = patients.merge_current_patients(t.alpha_patients.where(here), t.beta_patients.where(here), table)
+    return current
 
 
 # Cleaning -------------------------------------------------------------------
@@ -169,7 +175,6 @@ def patient_fact_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def variant_gene_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the members of each gene's cohort under the shared work folder, and counts them."""
-    from carelake.session import new_work_dir
     t = _t(spark, base_dir)
     path = new_work_dir(spark, "variant-gene-cohorts")
     cohorts.gene_cohort_members(_people(t), t.lab_results, t.variants, _snapshot(t)).write.parquet(path)
@@ -256,7 +261,6 @@ def _facts(t: Tables) -> dict[str, DataFrame]:
 
 def _stored_people(t: Tables) -> DataFrame:
     """Ids and birth dates of the newest merged patients, written once for the rules that share them."""
-    from carelake.session import new_work_dir
     path = new_work_dir(t.spark, "people")
     _people(t).where(F.col("ingest_date") == _snapshot(t)).select("patient_id", "date_of_birth", "ingest_date").write.parquet(path)
     return t.spark.read.parquet(path)
@@ -334,7 +338,6 @@ def note_category_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def note_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    from carelake.session import new_work_dir
     return note_ops.note_category_model(_t(spark, base_dir).clinical_notes, new_work_dir(spark, "note-model"))
 
 
@@ -425,7 +428,6 @@ def landing_file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def land_incoming_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands into a fresh raw zone under the shared work folder."""
-    from carelake.session import new_work_dir
     files = _t(spark, base_dir).landing_files
     return land.land_incoming_files(files, _run_date(files), new_work_dir(spark, "raw"))
 
@@ -433,7 +435,6 @@ def land_incoming_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def _refine_landed(spark: SparkSession, base_dir: str, datasets: tuple[str, ...]) -> dict[str, DataFrame]:
     """Lands all incoming files in a fresh lake and refines the given datasets there."""
     from carelake.plans import refining
-    from carelake.session import new_work_dir
     files, root = _t(spark, base_dir).landing_files, new_work_dir(spark, "lake")
     land.land_incoming_files(files, _run_date(files), f"{root}/raw")
     refining.refining_report(spark, files, root, datasets).write.mode("overwrite").json(f"{root}/logs/refining")
@@ -454,14 +455,12 @@ def refine_landed_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_all_stages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs every stage into a fresh lake under the shared work folder."""
     from carelake.plans import stages
-    from carelake.session import new_work_dir
     return stages.run_all_stages(spark, base_dir, new_work_dir(spark, "lake"))
 
 
 def publish_clinical_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publishes the cleaned fact tables into a fresh lake, and tells what each snapshot holds."""
     from carelake.plans import stages
-    from carelake.session import new_work_dir
     t = _t(spark, base_dir)
     facts_by_name = {n: df for n, df in _tables(t).items() if not n.endswith("_patients")}
     return stages.published_snapshots(spark, stages.publish_facts(facts_by_name, new_work_dir(spark, "lake")))
@@ -470,7 +469,6 @@ def publish_clinical_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 def zone_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Builds the zones from landing through unification, then lists their files."""
     from carelake.plans import stages
-    from carelake.session import new_work_dir
     root = new_work_dir(spark, "lake")
     stages.run_all_stages(spark, base_dir, root, stop="unification")
     return stages.zone_manifest(spark, root)

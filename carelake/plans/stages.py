@@ -113,7 +113,7 @@ def run_all_stages(spark: SparkSession, base_dir: str, lake_root: str, start: st
         day = run_date or files.agg(F.max(F.to_date("modification_time"))).first()[0]
         report = land.land_incoming_files(files, day, os.path.join(lake_root, "raw"))
         out("landing", "landing_report", report, os.path.join(lake_root, "raw"))
-        log = land.ingestion_metrics(files, day).withColumn("run_time", F.current_timestamp())
+        log = spark.read.parquet(os.path.join(lake_root, "raw", land.METRICS)).withColumnRenamed("logged_at", "run_time")
         log.coalesce(1).write.mode("overwrite").json(os.path.join(lake_root, "logs", "ingestion"))
     if "cleaning" in todo:
         refined = os.path.join(lake_root, "refined")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import parse_timestamp
 from carelake.functions.text import slug
+from carelake.sources.tables import read_written
 from carelake.streaming.common import file_stream, run_available
 
 VERSION_COLUMNS = ("lab_result_id", "patient_id", "test_name", "test_value", "test_unit", "collection_date",
@@ -20,9 +22,9 @@ def stream_lab_versions(spark: SparkSession, source_dir: str, state_dir: str, sc
     """Keep each distinct version of each lab result once, with its first arrival.
 
     A streaming aggregate holds the earliest arrival per version in the state
-    store; each batch appends the versions whose earliest arrival changed, and
-    the table read back keeps the earliest row per version, so batch
-    boundaries, replays and restarts do not change the result.
+    store; each batch appends the versions that the table lacks, or has with a
+    later arrival, so that unchanged re-deliveries and replayed batches add no row.
+    The table read back keeps the earliest row per version.
     """
     table = os.path.join(state_dir, "versions")
     rows = file_stream(spark, source_dir, schema, files_per_trigger)
@@ -31,7 +33,12 @@ def stream_lab_versions(spark: SparkSession, source_dir: str, state_dir: str, sc
         F.min_by("ingest_date", "_ingestion_time").alias("first_ingest_date"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(table)
+        known = read_written(spark, table)
+        if known is not None:
+            known = known.select([F.col(c).alias(f"known_{c}") for c in known.columns])
+            same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in VERSION_COLUMNS])
+            batch = batch.join(known, same & (F.col("known_first_ingestion_time") <= F.col("first_ingestion_time")), "left_anti")
+        batch.write.mode("append").parquet(table)
 
     run_available(firsts, state_dir, append, output_mode="update")
     return lab_versions_table(spark, table)
