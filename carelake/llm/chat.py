@@ -63,8 +63,11 @@ def chat_transcripts(messages: DataFrame, branches: int = 1, learned_role: str =
     ``messages``: conv_id, message_id, parent_id, role, text, score. A branch ranks by the
     mean score of its messages (null: 0), then by its leaf's id. ``loss_spans`` holds
     start (from 0) and length of every text of ``learned_role``. Null roles and texts are empty.
+    Messages with a null conv_id make up one conversation; further columns are ignored.
     Replies must not form rings.
     """
+    # A struct joins with its like also where the id inside is null.
+    messages = messages.select(F.struct("conv_id").alias("conv_id"), "message_id", "parent_id", "role", "text", "score")
     paths = reply_paths(messages)
     ranked = (paths.join(messages.select("conv_id", "message_id", "score"), ["conv_id", "message_id"])
               .groupBy("conv_id", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score")))
@@ -80,7 +83,7 @@ def chat_transcripts(messages: DataFrame, branches: int = 1, learned_role: str =
     turn = F.struct((-F.col("up")).alias("place"), F.concat("opening", "said", F.lit(END)).alias("turn"), "learned",
                     F.struct((before + F.length("opening")).alias("start"), F.length("said").alias("length")).alias("span"))
     whole = turns.withColumn("turn", turn).groupBy("conv_id", "leaf", "rank").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
-    return whole.select("conv_id", "leaf", "rank", F.array_join("turns.turn", "").alias("formatted"),
+    return whole.select("conv_id.conv_id", "leaf", "rank", F.array_join("turns.turn", "").alias("formatted"),
                         F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: t["span"]).alias("loss_spans"))
 
 

@@ -17,21 +17,21 @@ from carelake.session import new_work_dir
 QUALITY_LEVELS = {1.0: 0.01, 0.5: 0.05, 0.25: None}
 
 
-def word_count(text: str = "text") -> Column:
+def word_count(text: str | Column = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def quality_weight(text: str = "text") -> Column:
+def quality_weight(text: str | Column = "text") -> Column:
     """1 for clean text, less for text with many symbols."""
     share = F.regexp_count(text, F.lit(r"[#*$%&|<>!]")) / F.greatest(F.length(text), F.lit(1))
     weight = F.when(F.coalesce(share, F.lit(0.0)) < QUALITY_LEVELS[1.0], 1.0)
     return weight.when(share < QUALITY_LEVELS[0.5], 0.5).otherwise(0.25)
 
 
-def sampling_key(seed: int) -> Column:
+def sampling_key(seed: int, doc_id: str | Column = "doc_id", text: str | Column = "text") -> Column:
     """The same for equal doc_id and text in every run."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    return -F.log(uniform) / quality_weight()
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 11) + 0.5) / float(1 << 53)
+    return -F.log(uniform) / quality_weight(text)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_epochs: int) -> DataFrame:
@@ -101,14 +101,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_ep
 
     Input columns with these names are replaced. The words taken from a source differ
     from its target by half a document at most. Documents without words go with their
-    keys like others; rows with equal doc_id and text are taken together.
+    keys like others; rows with equal doc_id and text are taken together. All other
+    columns pass through, whatever their names.
     """
     plan = mixing_plan(docs, weights, most_epochs, seed)
     docs = docs.drop("size", "source_size", "target", "times")
-    picked = F.coalesce(sampling_key(seed) <= F.col("last_key"), F.lit(False)).cast("long")
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
-            .select(*(docs[c] for c in docs.columns), word_count().alias("size"), "source_size", "target",
-                    (F.col("epochs") + picked).alias("times")))
+    picked = F.coalesce(sampling_key(seed, docs["doc_id"], docs["text"]) <= plan["last_key"], F.lit(False)).cast("long")
+    return (docs.join(plan, docs["source"].eqNullSafe(plan["of_source"]))
+            .select(*(docs[c] for c in docs.columns), word_count(docs["text"]).alias("size"), plan["source_size"], plan["target"],
+                    (plan["epochs"] + picked).alias("times")))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -67,3 +67,10 @@ def test_plain_conversations_keep_their_turns(spark):
 
 def test_no_conversations(spark):
     assert chat.chat_transcripts(spark.createDataFrame([], MESSAGES)).count() == 0
+
+
+def test_messages_without_a_conversation_id_and_with_more_columns(spark):
+    # Made-up chat turns.
+    rows = [(None, 1, None, "user", "hi", 1.0, "a", 1, 2), (None, 2, 1, "assistant", "yes", 1.0, "b", 3, 4), (5, 1, None, "user", "so", 1.0, "c", 5, 6)]
+    made = chat.chat_transcripts(spark.createDataFrame(rows, MESSAGES + ", leaf string, rank int, up int"))
+    assert {r.conv_id: [t.text for t in r.turns] for r in chat.read_transcripts(made).collect()} == {None: ["hi", "yes"], 5: ["so"]}

@@ -41,6 +41,14 @@ def test_mix_of_odd_rows(documents, odd_rows):
     assert mixing.mix_sources(documents([(1, None), (2, "")])).where("target != 0 or times != 0").count() == 0
 
 
+def test_mix_keeps_columns_named_like_those_of_its_plan(documents, prose):
+    docs = documents([(i, prose(9, i)) for i in range(5)])
+    for name in ("epochs", "of_source", "last_key"):
+        docs = docs.withColumn(name, docs["doc_id"])
+    out = mixing.mix_sources(docs).collect()
+    assert len(out) == 5 and all(r.epochs == r.of_source == r.last_key == r.doc_id and r.times == 1 for r in out)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
