@@ -450,6 +450,13 @@ def refine_landed_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return refining.typed_facts(_refine_landed(spark, base_dir, tuple(refining.FACT_ITEMS)))
 
 
+def process_landed_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Takes all incoming files through a fresh lake, up to one record per person."""
+    from carelake.plans import delivery
+    files = _t(spark, base_dir).landing_files
+    return delivery.process_delivery(files, _run_date(files), new_work_dir(spark, "lake"))
+
+
 # The staged flow -----------------------------------------------------------------
 
 def run_all_stages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 PATIENT_TABLES = ("alpha_patients", "beta_patients")
 FACT_TABLES = ("lab_results", "diagnoses", "medications", "variants")
@@ -26,10 +27,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet table that a job adds to, or None before its first rows; other read errors are raised."""
+def read_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """A Parquet table that a job adds to, or None before its first rows; other read errors are raised.
+
+    With a schema no file is opened to learn the columns.
+    """
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path)
+        return spark.read.schema(schema).parquet(path) if schema else spark.read.option("mergeSchema", "true").parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
