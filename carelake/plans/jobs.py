@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import anomalies, cleaning, cohorts, facts, histories, labs as lab_ops, marts
+from carelake.operators import anomalies, cleaning, cohorts, facts, histories, lab_summaries, labs as lab_ops, marts
 from carelake.operators import notes as note_ops, patients
 from carelake.operators import profiles, quality, unified
-from carelake.session import new_work_dir
+from carelake.session import new_work_dir, stored
 from carelake.sources import landing as land
 from carelake.sources.tables import Tables
 
@@ -112,6 +112,12 @@ def lab_trend_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.lab_trend_by_site(_t(spark, base_dir).lab_results)
 
 
+def rolling_lab_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles of each test over rolling years, read from stored monthly summaries."""
+    sketches = lab_summaries.monthly_sketches(_t(spark, base_dir).lab_results)
+    return lab_summaries.rolling_quantiles(stored(sketches, "lab-summaries"))
+
+
 def lab_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     return lab_ops.lab_histograms(_t(spark, base_dir).lab_results)
 
