@@ -65,6 +65,10 @@ def test_changes_between_snapshots(spark):
                    ("back", "1", "2", "removed", ()), ("back", "2", "3", "added", ())}
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def edits(a: str, b: str) -> int:
     if a == b:
         return 0
@@ -86,6 +90,12 @@ def test_likely_duplicates_match_a_search_of_all_pairs(spark):
     assert {(r.match_key_a, r.match_key_b, r.first_name_edits, r.last_name_edits, r.same_sex) for r in got} == want and len(got) == len(want) > 5
 
 
+def test_shortened_names_are_never_sent_to_every_executor(spark):
+    df = spark.createDataFrame([("a|b|m", "P", "a", "b", dt.date(1980, 1, 1), DAY)],
+                               "match_key string, patient_id string, first_name string, last_name string, date_of_birth date, ingest_date string")
+    assert "SortMergeJoin [meets" in plan_of(patients.possible_duplicate_patients(df, DAY))
+
+
 def test_publishing_one_snapshot_leaves_the_others(spark, tmp_path):
     day = lab_rows(spark, [1.0, 2.0])
     both = day.unionByName(day.withColumn("ingest_date", F.lit("2020-01-01")))
