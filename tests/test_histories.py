@@ -69,6 +69,15 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_changes_of_records_with_several_versions_in_a_snapshot(spark):
+    rows = [("P", v, "x", 1) for v in (1.0, 2.0, 3.0)] + [("P", v, a, 2) for v, a in ((3.0, "x"), (1.0, "x"), (2.0, "y"), (1.0, "x"))] + [("P", 1.0, "y", 3), ("P", 3.0, "x", 3)]
+    df = spark.createDataFrame([(*r[:3], f"2026-01-0{r[3]}") for r in rows], "id string, b double, a string, ingest_date string")
+    changes = histories.snapshot_changes(df, "t")
+    assert [(r.from_date[-1], r.changed_columns) for r in changes.orderBy("from_date").collect()] == [("1", ["a"]), ("2", ["b"])]
+    # Records with one version are never taken apart into cells, which would multiply what is shuffled.
+    assert "LeftAnti" in plan_of(changes) and "LeftSemi" in plan_of(changes)
+
+
 def edits(a: str, b: str) -> int:
     if a == b:
         return 0
