@@ -136,3 +136,12 @@ def test_lab_trend_by_site_keeps_unnamed_sites(spark):
     df = lab_rows(spark, [4.0, 6.0]).unionByName(lab_rows(spark, [11.0, None]).replace({"lab": "NA"}, subset=["site_name"]))
     got = {tuple(r) for r in cohorts.lab_trend_by_site(df).collect()}
     assert got == {("lab", "hba1c", "2026-01", 2, 5.0, 7.0), (None, "hba1c", "2026-01", 1, 11.0, 7.0)}
+
+
+def test_file_lists_travel_to_the_records_and_not_the_reverse(spark):
+    report = spark.createDataFrame([(f"f{i}.csv", "labs", "landed") for i in range(50)], "path string, dataset string, status string")
+    recs = spark.createDataFrame([("f1.csv", 1, {"a": "x"}, ["a", "b"], None)], landing.RECORD_SCHEMA)
+    metrics = landing.dataset_metrics(report, recs.coalesce(1).localCheckpoint())
+    plan = metrics._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
+    assert {(r.metric, r.value) for r in metrics.collect()} >= {("files_landed", 50), ("rows_in", 1), ("null_count", 1)}
