@@ -5,6 +5,7 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.functions.text import plain_number
 from carelake.operators import anomalies, cleaning, cohorts, facts, marts, patients, quality
@@ -145,3 +146,20 @@ def test_file_lists_travel_to_the_records_and_not_the_reverse(spark):
     plan = metrics._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan
     assert {(r.metric, r.value) for r in metrics.collect()} >= {("files_landed", 50), ("rows_in", 1), ("null_count", 1)}
+
+
+def test_manifest_reads_each_file_where_it_lies(spark, tmp_path):
+    for zone in ("raw", "refined", "consumption"):
+        spark.range(3).coalesce(1).write.parquet(f"{tmp_path}/{zone}/t")
+    files = stages.zone_manifest(spark, str(tmp_path))
+    assert [(r.zone, r.path.split("/")[1], r.row_count, [(c.name, c.dtype) for c in r.schema]) for r in files.collect()] == [
+        (zone, "t", 3, [("id", "int64")]) for zone in ("consumption", "raw", "refined")]
+    assert all(dt.datetime.now() - r.modification_time < dt.timedelta(hours=1) for r in files.collect())
+    assert "hashpartitioning(path" not in files._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_reports_group_rows_by_hashing(spark):
+    labs = lab_rows(spark, [1.0, 1.0, None])
+    report = cleaning.cleaning_report(labs.withColumn("_dataset", F.lit("labs")), cleaning.LABS)
+    assert {r.dataset for r in report.collect()} == {"labs"} and sum(r.rows_in for r in report.collect()) == 3
+    assert "SortAggregate(key=[lab_result_id" not in report._jdf.queryExecution().executedPlan().toString()
