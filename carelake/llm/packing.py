@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from carelake.llm.words import LOWER, Splitter, text_blocks
+from carelake.llm.words import LOWER, Splitter, releasing, text_blocks
 from carelake.session import ship_code
 
 #: Latin letters: words of these alone need no normalising or splitting.
@@ -201,4 +201,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
         yield from packed(0)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+        releasing(run), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

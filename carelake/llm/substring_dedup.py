@@ -21,7 +21,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType
 
-from carelake.llm.words import Rolling, Splitter, Words, schema_with, text_blocks, text_column, with_columns
+from carelake.llm.words import Rolling, Splitter, Words, releasing, schema_with, text_blocks, text_column, with_columns
 from carelake.session import new_work_dir, ship_code
 
 CELL_BITS, TILE_BITS, SKETCH_ROWS = 27, 20, 2
@@ -132,8 +132,8 @@ def repeated_cells(docs: DataFrame, size: int) -> tuple[np.ndarray, int]:
             yield out(tile, np.packbits(counts > 1).tobytes(), 0)
         yield out(-1, b"", n)
 
-    parts = docs.select("text").mapInArrow(sketch, "tile int, cells binary, again binary, windows long")
-    merged = parts.repartition("tile").sortWithinPartitions("tile").mapInArrow(merge, "tile int, bits binary, windows long")
+    parts = docs.select("text").mapInArrow(releasing(sketch), "tile int, cells binary, again binary, windows long")
+    merged = parts.repartition("tile").sortWithinPartitions("tile").mapInArrow(releasing(merge), "tile int, bits binary, windows long")
     bits, n = np.zeros((SKETCH_ROWS << (CELL_BITS - TILE_BITS), 1 << (TILE_BITS - 3)), np.uint8), 0
     for tile, packed, count in merged.toLocalIterator():
         n += count
@@ -215,8 +215,8 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
                                                   "keys": pa.array([keys[order[a:b]].tobytes()], pa.binary())})
 
     return (docs.select("split", "text")
-            .mapInArrow(candidates, "part int, split long, keys binary, again binary")
-            .repartition(groups, "part").mapInArrow(exact, "split long, keys binary"))
+            .mapInArrow(releasing(candidates), "part int, split long, keys binary, again binary")
+            .repartition(groups, "part").mapInArrow(releasing(exact), "split long, keys binary"))
 
 
 def without_words(data: np.ndarray, offsets: np.ndarray, words: Words, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -287,4 +287,4 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
                         extra["text"] = pa.compute.if_else(old.is_valid(), text, old)
                     yield with_columns(part, **extra)
 
-    return both.repartition("split").sortWithinPartitions("split", F.col("keys").isNull()).mapInArrow(cut, schema)
+    return both.repartition("split").sortWithinPartitions("split", F.col("keys").isNull()).mapInArrow(releasing(cut), schema)

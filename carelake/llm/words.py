@@ -6,7 +6,8 @@ hash is a 64-bit value derived from the full content, the same in every run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,6 +114,20 @@ def text_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
                                             pa.py_buffer(np.ascontiguousarray(data))).cast(pa.string())
 
 
+def releasing(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """The task, giving the memory it has freed back to the system when it ends.
+
+    Spark keeps its Python processes for later tasks, which would hold that memory beside their own.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return run
+
+
 def with_columns(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
     """The batch with columns set by name; numpy arrays become Arrow arrays."""
     found = dict(zip(batch.schema.names, batch.columns))

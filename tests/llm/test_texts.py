@@ -1,12 +1,13 @@
 """Operators on words of texts, against brute-force versions on small rows."""
 
+import os
 import random
 import re
 from collections import Counter
 
 import pytest
 
-from carelake.llm import near_duplicates, quality_rules, substring_dedup
+from carelake.llm import near_duplicates, quality_rules, substring_dedup, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -154,3 +155,19 @@ def test_thresholds_follow_the_source(documents, prose):
     stray = (999, prose(80, 77).replace(" ", " # "), "books")
     kept = {r.doc_id: r.kept for r in quality_rules.judged_documents(documents([*plain, *marked, stray])).collect()}
     assert [doc for doc, good in kept.items() if not good] == [999]
+
+
+def test_an_ended_task_hands_its_memory_back():
+    def used():
+        return int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    kept = []
+
+    def task(batches):
+        pieces = [bytes(5000) for _ in range(60_000)]
+        kept.append(pieces[-1])
+        yield from batches
+
+    before = used()
+    assert list(words.releasing(task)(iter([1, 2]))) == [1, 2]
+    assert used() < before + 100
