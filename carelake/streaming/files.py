@@ -16,7 +16,7 @@ def stream_land_incoming_files(spark: SparkSession, source_dir: str, state_dir:
                                files_per_trigger: int = 1) -> DataFrame:
     """Land each new file once, dated by the UTC day of its modification time.
 
-    Each batch lands its files per arrival day; landing skips a name already
+    Each batch lands its files in one run, or per arrival day if a path came more than once; landing skips a name already
     landed for that day, so a batch replayed after a restart adds nothing.
     The outcomes come from the log of the raw zone, which is written with the
     landing itself, so no stop can part them.
@@ -25,10 +25,13 @@ def stream_land_incoming_files(spark: SparkSession, source_dir: str, state_dir:
     files = file_stream(spark, source_dir, schema, files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        days = [r[0] for r in batch.select(F.to_date("modification_time").alias("d")).distinct().collect()]
-        for day in sorted(days):
-            part = batch.where(F.to_date("modification_time") == F.lit(day))
-            land_incoming_files(part, day, raw, dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
+        day, now = F.to_date("modification_time"), dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+        n, paths, days = batch.agg(F.count("path"), F.count_distinct("path"), F.collect_set(day)).first()
+        if n == paths:
+            land_incoming_files(batch, day, raw, now)
+            return
+        for each in sorted(days):
+            land_incoming_files(batch.where(day == F.lit(each)), each, raw, now)
 
     run_available(files, state_dir, land)
     return landing_report(spark, raw)

@@ -4,6 +4,8 @@ import datetime as dt
 import glob
 import shutil
 
+from pyspark.sql import functions as F
+
 from carelake.plans import refining
 from carelake.sources import landing
 from carelake.streaming.files import landing_report
@@ -81,3 +83,15 @@ def test_landing_keeps_a_log(spark, tmp_path):
     # A batch that a stream replays after a stop is logged as skipped, and the report keeps what came first.
     report = {r.path: (r.status, r.row_count) for r in landing_report(spark, raw).collect()}
     assert report == {"in/a_labs.csv": ("landed", 3), "in/b_labs.csv": ("failed", None)}
+
+
+def test_files_of_several_days_land_in_one_run(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    files = _files(spark, [("in/a_labs.csv", b"lab,unit\nL1,u\n"), ("in/b_labs.csv", b"lab,value\nL2,2\nL3,3\n"), ("in/c_notes.csv", b"note\nN1\n")])
+    day = F.when(F.col("path") == "in/a_labs.csv", "2026-04-27").otherwise("2026-04-28")
+    for status in ("landed", "skipped"):
+        report = landing.land_incoming_files(files, day, raw).collect()
+        assert sorted((r.path, r.status, r.ingest_date.day) for r in report) == [
+            ("in/a_labs.csv", status, 27), ("in/b_labs.csv", status, 28), ("in/c_notes.csv", status, 28)]
+    rows = landing.read_raw_zone(spark, raw, "labs").collect()
+    assert sorted((r.lab, str(r.ingest_date)) for r in rows) == [("L1", "2026-04-27"), ("L2", "2026-04-28"), ("L3", "2026-04-28")]
