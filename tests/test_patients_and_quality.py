@@ -163,3 +163,13 @@ def test_cleaning_reports_group_rows_by_hashing(spark):
     report = cleaning.cleaning_report(labs.withColumn("_dataset", F.lit("labs")), cleaning.LABS)
     assert {r.dataset for r in report.collect()} == {"labs"} and sum(r.rows_in for r in report.collect()) == 3
     assert "SortAggregate(key=[lab_result_id" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_quality_report_takes_cleaning_metrics_that_are_at_hand(spark, sf001, monkeypatch):
+    known = spark.createDataFrame([("labs", "a.csv", DAY, 5, 4, 1, 3, 0)], "dataset string, _source_file string, ingest_date string, "
+                                  "rows_in long, rows_out long, duplicates_removed long, nulls_handled long, encoding_fixed int")
+    people = spark.createDataFrame([(DAY, "P1")], "ingest_date string, patient_id string")
+    monkeypatch.setattr(stages.quality, "cleaning_metrics", None)
+    rows = stages.quality_report(spark, sf001, people, known).where("section = 'cleaning'").collect()
+    assert {r.metric: r.value for r in rows} == {"rows_in": 5, "rows_out": 4, "duplicates_removed": 1, "nulls_handled": 3,
+                                                 "encoding_fixed": 0, "orphan_ids_by_source": 0}
